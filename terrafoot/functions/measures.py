@@ -237,10 +237,11 @@ def convex_hull(pts: Column) -> Column:
         lower = F.aggregate(F.slice(s, 2, F.greatest(F.size(s) - 1, F.lit(0))), first, push)
         rs = F.reverse(s)
         upper = F.aggregate(F.slice(rs, 2, F.greatest(F.size(rs) - 1, F.lit(0))), F.slice(rs, 1, 1), push)
-        hull = F.concat(
-            F.slice(lower, 1, F.greatest(F.size(lower) - 1, F.lit(0))),
-            F.slice(upper, 1, F.greatest(F.size(upper) - 1, F.lit(0))),
-        )
+
+        def drop_last(c: Column) -> Column:
+            return let(c, lambda v: F.slice(v, 1, F.greatest(F.size(v) - 1, F.lit(0))))
+
+        hull = F.concat(drop_last(lower), drop_last(upper))
         return F.when(F.size(s) <= 2, F.coalesce(s, empty)).otherwise(hull)
 
     sorted_pts = F.array_sort(F.array_distinct(F.transform(pts, lambda q: F.struct(q.getField("x").alias("x"), q.getField("y").alias("y")))))

@@ -93,21 +93,30 @@ def _on_box(ax, ay, bx, by, px, py) -> Column:
 
 
 def segments_meet(e: Column, f: Column) -> Column:
-    """Closed segments e = (a, b) and f = (c, d) share at least one point."""
+    """Closed segments e = (a, b) and f = (c, d) share at least one point.
+
+    The four orientations are bound once (``let``) so the test stays a small
+    expression tree when evaluated inside higher-order functions.
+    """
     ax, ay, bx, by = (e.getField(k) for k in ("ax", "ay", "bx", "by"))
     cx, cy, dx, dy = (f.getField(k) for k in ("ax", "ay", "bx", "by"))
-    o1 = orient(ax, ay, bx, by, cx, cy)
-    o2 = orient(ax, ay, bx, by, dx, dy)
-    o3 = orient(cx, cy, dx, dy, ax, ay)
-    o4 = orient(cx, cy, dx, dy, bx, by)
-    proper = (((o1 > 0) & (o2 < 0)) | ((o1 < 0) & (o2 > 0))) & (((o3 > 0) & (o4 < 0)) | ((o3 < 0) & (o4 > 0)))
-    touch = (
-        ((o1 == 0) & _on_box(ax, ay, bx, by, cx, cy))
-        | ((o2 == 0) & _on_box(ax, ay, bx, by, dx, dy))
-        | ((o3 == 0) & _on_box(cx, cy, dx, dy, ax, ay))
-        | ((o4 == 0) & _on_box(cx, cy, dx, dy, bx, by))
+    o = F.struct(
+        orient(ax, ay, bx, by, cx, cy).alias("o1"), orient(ax, ay, bx, by, dx, dy).alias("o2"),
+        orient(cx, cy, dx, dy, ax, ay).alias("o3"), orient(cx, cy, dx, dy, bx, by).alias("o4"),
     )
-    return proper | touch
+
+    def test(v: Column) -> Column:
+        o1, o2, o3, o4 = (v.getField(k) for k in ("o1", "o2", "o3", "o4"))
+        proper = (((o1 > 0) & (o2 < 0)) | ((o1 < 0) & (o2 > 0))) & (((o3 > 0) & (o4 < 0)) | ((o3 < 0) & (o4 > 0)))
+        touch = (
+            ((o1 == 0) & _on_box(ax, ay, bx, by, cx, cy))
+            | ((o2 == 0) & _on_box(ax, ay, bx, by, dx, dy))
+            | ((o3 == 0) & _on_box(cx, cy, dx, dy, ax, ay))
+            | ((o4 == 0) & _on_box(cx, cy, dx, dy, bx, by))
+        )
+        return proper | touch
+
+    return let(o, test)
 
 
 def _folds_back(e: Column, f: Column) -> Column:
@@ -126,9 +135,10 @@ def _boxes_meet(e: Column, f: Column) -> Column:
     )
 
 
-def ring_self_crossing(r: Column) -> Column:
+def ring_self_crossing(r: Column, spikes: bool = True) -> Column:
     """Two edges of the closed ring cross or touch, other than neighbours at
     their shared vertex. The ring must be closed with at least four points.
+    With ``spikes`` neighbours that run back over each other count too.
     A bounding-box test runs first so most pairs cost a few comparisons."""
 
     def with_edges(e: Column) -> Column:
@@ -137,11 +147,13 @@ def ring_self_crossing(r: Column) -> Column:
 
         def pair(i, j):
             a, b = e[i], e[j]
+            spike_ab = _folds_back(a, b) if spikes else F.lit(False)
+            spike_ba = _folds_back(b, a) if spikes else F.lit(False)
             return (
                 (j > i)
                 & _boxes_meet(a, b)
-                & F.when(j == i + 1, _folds_back(a, b))
-                .when((i == 0) & (j == m - 1), _folds_back(b, a))
+                & F.when(j == i + 1, spike_ab)
+                .when((i == 0) & (j == m - 1), spike_ba)
                 .otherwise(segments_meet(a, b))
             )
 
@@ -174,7 +186,7 @@ def reason_of(raw: Column, t: Column, parts: Column) -> Column:
                 F.flatten(parts),
                 lambda rings: F.when(F.exists(rings, lambda r: ~ring_closed(r)), F.lit("unclosed"))
                 .when(F.exists(rings, lambda r: F.size(r) < 4), F.lit("too_few_points"))
-                .when(F.exists(rings, ring_self_crossing), F.lit("self_crossing")),
+                .when(F.exists(rings, lambda r: ring_self_crossing(r)), F.lit("self_crossing")),
             )
         )
     )
