@@ -199,11 +199,15 @@ class Albers:
         theta = F.atan2(x * F.lit(math.copysign(1.0, n)), dy * F.lit(math.copysign(1.0, n)))
         q = (F.lit(self.C) - rho * rho * F.lit(n * n) / F.lit(a * a)) / F.lit(n)
         phi = F.asin(q / 2)
-        for _ in range(8):  # Snyder eq. 3-16, converges to 1e-15 in a few steps
-            s = F.sin(phi)
-            phi = phi + F.pow(1 - e2 * s * s, 2) / (2 * F.cos(phi)) * (
+
+        def step(p: Column) -> Column:
+            s = F.sin(p)
+            return p + F.pow(1 - e2 * s * s, 2) / (2 * F.cos(p)) * (
                 q / (1 - e2) - s / (1 - e2 * s * s) + (1 / (2 * e)) * F.log((1 - e * s) / (1 + e * s))
             )
+
+        for _ in range(8):  # Snyder eq. 3-16; each step bound once to keep the tree linear
+            phi = let(phi, step)
         lon = F.degrees(theta / F.lit(n)) + F.lit(self.lon0)
         return lon, F.degrees(phi)
 
