@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrafoot.functions import measures as M
+from terrafoot.functions import wkt
 from terrafoot.operators import buildings as B
+from terrafoot.operators import overlay as Ov
 from terrafoot.operators import roads as R
 from terrafoot.operators import spatial as S
+from terrafoot.plans import footprint as FP
 from terrafoot.plans import poi_reports as PR
 from terrafoot.session import job_dir
 from terrafoot.sources import osm as O
@@ -250,3 +253,113 @@ def road_candidates_per_poi(spark: SparkSession, folder: str) -> DataFrame:
     roads = R.join_roads(p, osm, segs)
     rel = R.closed_road_relations(p, segs)
     return R.road_candidates_per_poi(p, roads, R.open_road_decisions(p, roads, segs), rel, R.closed_road_decisions(rel))
+
+
+# --- overlays, folds and the footprint ---------------------------------------------
+
+
+def _closed_pairs(spark: SparkSession, folder: str):
+    osm = _osm(spark, folder)
+    p = pois(spark, folder)
+    segs = O.road_segments(osm)
+    rel = R.closed_road_relations(p, segs)
+    return p, segs, Ov.poi_road_overlays(rel, p, O.closed_road_polygons(segs))
+
+
+def geom_intersection(spark: SparkSession, folder: str) -> DataFrame:
+    _, _, o = _closed_pairs(spark, folder)
+    return o.select("poi_id", "osm_id", "seg_no", "inter_area", F.col("inter_parts").alias("n_parts"))
+
+
+def geom_difference(spark: SparkSession, folder: str) -> DataFrame:
+    _, _, o = _closed_pairs(spark, folder)
+    return o.select("poi_id", "osm_id", "seg_no", "diff_area", F.col("diff_parts").alias("n_parts"), F.col("diff_largest").alias("largest_part_area"))
+
+
+def geom_union(spark: SparkSession, folder: str) -> DataFrame:
+    _, _, o = _closed_pairs(spark, folder)
+    return o.select("poi_id", "osm_id", "seg_no", "union_area", F.col("union_parts").alias("n_parts"), F.col("union_holes").alias("n_holes"))
+
+
+def split_by_line(spark: SparkSession, folder: str) -> DataFrame:
+    osm = _osm(spark, folder)
+    p = pois(spark, folder)
+    segs = O.road_segments(osm)
+    cut = R.open_road_decisions(p, R.join_roads(p, osm, segs), segs).where("cuts")
+    return Ov.split_measures(cut, p)
+
+
+def union_footprint(spark: SparkSession, folder: str) -> DataFrame:
+    osm = _osm(spark, folder)
+    p = pois(spark, folder)
+    rings = O.building_rings(osm)
+    chosen = B.selected_rings(B.polygon_overlap(p, osm, rings), rings)
+    return Ov.union_footprints(p, chosen).select("poi_id", "n_parts", "footprint_area", "hole_area_dropped")
+
+
+def poi_buffer(spark: SparkSession, folder: str, metres: float = 10.0) -> DataFrame:
+    return Ov.buffers(pois(spark, folder), metres).select("poi_id", "area_m", "buffer_area_m", "n_parts")
+
+
+def prune_polygon_via_highway(spark: SparkSession, folder: str) -> DataFrame:
+    osm = _osm(spark, folder)
+    start = FP.from_pois(pois(spark, folder).where(F.col("n_parts") == 1))
+    out = FP.prune_stage(start, osm, O.road_segments(osm))
+    return out.select("poi_id", "area_before", "area_after", F.col("n_steps").alias("n_cutters"), "corrected")
+
+
+def correct_polygon_via_highway(spark: SparkSession, folder: str) -> DataFrame:
+    osm = _osm(spark, folder)
+    out = FP.correct_stage(FP.from_pois(pois(spark, folder)), O.road_segments(osm))
+    return out.select("poi_id", "area_after", "n_parts", "n_applied", "corrected")
+
+
+def get_road_correction(spark: SparkSession, folder: str, metres: float = 10.0, ignore_buffer: bool = True) -> DataFrame:
+    """Road correction of every single-part PoI with a ``metres`` buffer."""
+    osm = _osm(spark, folder)
+    start = FP.from_pois(pois(spark, folder).where(F.col("n_parts") == 1))
+    out = FP.road_correction(start, metres, ignore_buffer, osm, O.road_segments(osm))
+    after = FP.state_of(out)
+    return start.select("poi_id", F.col("area").alias("area_before")).join(
+        after.select("poi_id", F.col("area").alias("area_after"), "n_parts", F.col("wkt").alias("corrected_wkt")), "poi_id", "left")
+
+
+def footprint_building_stage(spark: SparkSession, folder: str) -> DataFrame:
+    osm = _osm(spark, folder)
+    out = FP.building_stage(pois(spark, folder), osm, O.road_segments(osm))
+    return out.drop("exterior_wkt")
+
+
+def _footprint_job(spark: SparkSession, folder: str, city: int | None) -> DataFrame:
+    osm = _osm(spark, folder)
+    p = P.filter_city(pois(spark, folder), city)
+    result = FP.footprints(p, osm).join(
+        p.select("poi_id", "ngram", wkt.to_wkt(F.col("parts")).alias("input_polygon")), "poi_id")
+    out = result.select("poi_id", "input_polygon", "ngram", "osm_polygon", "osm_way")
+    path = f"{job_dir(spark, 'footprints')}/osm_polygons_csv"
+    out.write.mode("overwrite").options(**P.CSV_OPTIONS).csv(path)
+    return spark.read.schema(out.schema).options(**P.CSV_OPTIONS).csv(path)
+
+
+def poi_footprint(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole job: corrected footprint per PoI, written as a CSV folder."""
+    return _footprint_job(spark, folder, None)
+
+
+def poi_footprint_city(spark: SparkSession, folder: str, city: int = 7) -> DataFrame:
+    return _footprint_job(spark, folder, city)
+
+
+def footprint_vs_updated(spark: SparkSession, folder: str) -> DataFrame:
+    """Footprint against the hand-corrected polygon: shared area and IoU."""
+    osm = _osm(spark, folder)
+    p = pois(spark, folder)
+    fp = FP.footprints(p, osm).where(F.col("osm_polygon").isNotNull())
+    fgeom = fp.select("poi_id", M.oriented(wkt.parse_parts(F.col("osm_polygon"))).alias("fgeom"))
+    upd = P.updated_polygons(_raw(spark, folder)).where("valid").select("poi_id", "ugeom")
+    m = S.overlap_measures(fgeom.join(upd, "poi_id"), ["poi_id"], "fgeom", "ugeom")
+    a, b, i = F.col("area_a"), F.col("area_b"), F.col("inter_area")
+    return m.select(
+        "poi_id", a.alias("footprint_area"), b.alias("updated_area"), i.alias("inter_area"),
+        F.when(a + b - i > 0, i / (a + b - i)).alias("iou"),
+    )
