@@ -79,6 +79,12 @@ class OsmTables:
 # --- nodes ------------------------------------------------------------------
 
 
+# DuckDB statement of node_degrees, for tests.
+NODE_DEGREES_SQL = """
+SELECT id, CAST(lat AS DOUBLE) / 10000000.0 AS lat, CAST(lon AS DOUBLE) / 10000000.0 AS lon FROM osm_nodes
+"""
+
+
 def node_degrees(nodes: DataFrame) -> DataFrame:
     """id, lat, lon in degrees (the nearest double to stored / 1e7)."""
     return nodes.select(
@@ -150,6 +156,22 @@ def building_members(osm: OsmTables) -> DataFrame:
     )
 
 
+# DuckDB statement of expand_relations, for tests: the member position comes
+# from list_position (first occurrence) instead of a grouped minimum.
+EXPAND_RELATIONS_SQL = """
+WITH ids AS (SELECT DISTINCT osm_id FROM osm_polygon),
+members AS (
+    SELECT osm_id, osm_id AS way_id, 0 AS member_no FROM ids WHERE osm_id >= 0
+    UNION ALL
+    SELECT DISTINCT i.osm_id, w.way_id, CAST(list_position(r.parts, w.way_id) - 1 AS INTEGER) AS member_no
+    FROM ids i JOIN osm_rels r ON r.id = -i.osm_id, unnest(r.parts) AS w(way_id)
+    WHERE i.osm_id < 0
+)
+SELECT m.osm_id, m.way_id, CAST(m.member_no AS INTEGER) AS member_no
+FROM members m WHERE m.way_id IN (SELECT id FROM osm_ways)
+"""
+
+
 def expand_relations(osm: OsmTables) -> DataFrame:
     """osm_id -> way_id, member_no: only ways present in osm_ways."""
     return building_members(osm).where("way_exists").select("osm_id", "way_id", "member_no")
