@@ -9,8 +9,9 @@
   a polygon along a vertical line is a signed sum of steps at its edges, so
   area(A ∩ B) = |Σ_a Σ_b s_a s_b ∫ min(y_a(x), y_b(x)) dx| over edge pairs
   whose x-ranges overlap (s = -1 for edges drawn left to right). The same
-  edge-pair loop also tells whether the two boundaries touch or cross. It is
-  a per-row expression over the pair's two shapes: no shuffle at all.
+  edge-pair rows also tell whether the two boundaries touch or cross. Each
+  pair is exploded in place into its edge pairs and summed per pair, with
+  map-side partial aggregation, so one row per pair is shuffled.
 * ``points_in_polygons``: ray-casting parity of test points, as a join.
 * ``segment_distances``: least distance between polylines and polygon edges.
 
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 
 from terrafoot.functions import wkt
 from terrafoot.functions.expr import let
+from terrafoot.session import cut_lineage
 
 # Relative tolerance below which an intersection area counts as zero.
 AREA_EPS = 1e-9
@@ -178,26 +180,81 @@ def pair_overlap(ga: Column, gb: Column) -> Column:
     return let(edge_list(ga, ox, oy), lambda ea: let(edge_list(gb, ox, oy), lambda eb: over(ea, eb)))
 
 
+def _edge_pair_columns(a: str, b: str) -> tuple[Column, Column]:
+    """(term, meet) for edge columns ``a`` and ``b`` (structs ax, ay, bx, by)
+    as plain arithmetic, so whole-stage code generation covers it.
+
+    term = s_a s_b ∫ min(y_a, y_b) dx over the common x-range; meet = the two
+    closed segments share a point.
+    """
+    ax, ay, bx, by = (F.col(f"{a}.{k}") for k in ("ax", "ay", "bx", "by"))
+    cx, cy, dx, dy = (F.col(f"{b}.{k}") for k in ("ax", "ay", "bx", "by"))
+    lo = F.greatest(F.least(ax, bx), F.least(cx, dx))
+    hi = F.least(F.greatest(ax, bx), F.greatest(cx, dx))
+    w = hi - lo
+
+    def y_at(x1, y1, x2, y2, x):
+        # only used where w > 0, so neither edge is vertical there
+        return y1 + (x - x1) * (y2 - y1) / F.when(x2 != x1, x2 - x1)
+
+    ya_lo, ya_hi = y_at(ax, ay, bx, by, lo), y_at(ax, ay, bx, by, hi)
+    yb_lo, yb_hi = y_at(cx, cy, dx, dy, lo), y_at(cx, cy, dx, dy, hi)
+    dl, dr = ya_lo - yb_lo, ya_hi - yb_hi
+    abs_int = F.when(dl * dr >= 0, w * (F.abs(dl) + F.abs(dr)) / 2).otherwise(
+        w * (dl * dl + dr * dr) / (2 * (F.abs(dl) + F.abs(dr)))
+    )
+    sign = F.when((ax < bx) == (cx < dx), F.lit(1.0)).otherwise(F.lit(-1.0))
+    term = F.when(w > 0, sign * (w * (ya_lo + ya_hi + yb_lo + yb_hi) / 4 - abs_int / 2)).otherwise(F.lit(0.0))
+
+    o1, o2 = wkt.orient(ax, ay, bx, by, cx, cy), wkt.orient(ax, ay, bx, by, dx, dy)
+    o3, o4 = wkt.orient(cx, cy, dx, dy, ax, ay), wkt.orient(cx, cy, dx, dy, bx, by)
+    proper = (((o1 > 0) & (o2 < 0)) | ((o1 < 0) & (o2 > 0))) & (((o3 > 0) & (o4 < 0)) | ((o3 < 0) & (o4 > 0)))
+    touch = (
+        ((o1 == 0) & wkt._on_box(ax, ay, bx, by, cx, cy))
+        | ((o2 == 0) & wkt._on_box(ax, ay, bx, by, dx, dy))
+        | ((o3 == 0) & wkt._on_box(cx, cy, dx, dy, ax, ay))
+        | ((o4 == 0) & wkt._on_box(cx, cy, dx, dy, bx, by))
+    )
+    boxes = (lo <= hi) & (F.greatest(F.least(ay, by), F.least(cy, dy)) <= F.least(F.greatest(ay, by), F.greatest(cy, dy)))
+    return term, boxes & (proper | touch)
+
+
 def overlap_measures(pairs: DataFrame, keys: list[str], geom_a: str, geom_b: str) -> DataFrame:
     """Per pair: area_a, area_b, inter_area (clamped to 0 below a relative
     tolerance) and ``boundaries_meet`` (some edge of A touches some edge of B).
 
     ``geom_a`` and ``geom_b`` must be oriented ``GEOM`` columns (shells
-    counter-clockwise, holes clockwise). The measure is a narrow projection:
-    each pair row is computed where it lies, nothing is shuffled.
+    counter-clockwise, holes clockwise) and ``keys`` must identify a pair.
+    Each pair row is expanded in place into its edge pairs (two narrow
+    explodes, no shuffle); every edge pair is plain generated code; the sum
+    per pair is aggregated map-side first, so only one row per pair crosses
+    the shuffle. Work grows with Σ |edges A| · |edges B| over pairs.
     """
     from terrafoot.functions import measures as M
 
-    staged = pairs.select(
+    ga, gb = F.col(geom_a), F.col(geom_b)
+    ox = ga[0][0][0].getField("x")
+    oy = ga[0][0][0].getField("y")
+    # Checkpointed: the shapes often come from higher-order expressions
+    # (parsing, rectangles, orientation) that the optimizer would otherwise
+    # inline into every exploded row; this way they are computed once.
+    staged = cut_lineage(pairs.select(
         *keys,
-        M.geom_area(F.col(geom_a)).alias("area_a"),
-        M.geom_area(F.col(geom_b)).alias("area_b"),
-        pair_overlap(F.col(geom_a), F.col(geom_b)).alias("_o"),
+        M.geom_area(ga).alias("_area_a"), M.geom_area(gb).alias("_area_b"),
+        edge_list(ga, ox, oy).alias("_ea"), edge_list(gb, ox, oy).alias("_eb"),
+    ))
+    one = staged.select(*keys, "_area_a", "_area_b", F.explode_outer("_ea").alias("_a"), "_eb")
+    both = one.select(*keys, "_area_a", "_area_b", "_a", F.explode_outer("_eb").alias("_b"))
+    term, meet = _edge_pair_columns("_a", "_b")
+    summed = both.groupBy(*keys).agg(
+        F.max("_area_a").alias("area_a"), F.max("_area_b").alias("area_b"),
+        F.abs(F.coalesce(F.sum(term), F.lit(0.0))).alias("_raw"),
+        F.coalesce(F.bool_or(meet), F.lit(False)).alias("boundaries_meet"),
     )
-    raw = F.col("_o.raw")
+    raw = F.col("_raw")
     small = F.least("area_a", "area_b")
     inter = F.when(raw <= F.lit(AREA_EPS) * small, F.lit(0.0)).otherwise(F.least(raw, small))
-    return staged.select(*keys, "area_a", "area_b", inter.alias("inter_area"), F.col("_o.meet").alias("boundaries_meet"))
+    return summed.select(*keys, "area_a", "area_b", inter.alias("inter_area"), "boundaries_meet")
 
 
 def points_in_polygons(points: DataFrame, keys: list[str], px: str, py: str, polys: DataFrame, geom: str) -> DataFrame:

@@ -18,7 +18,7 @@ from terrafoot.operators import roads as R
 from terrafoot.operators import spatial as S
 from terrafoot.plans import footprint as FP
 from terrafoot.plans import poi_reports as PR
-from terrafoot.session import job_dir
+from terrafoot.session import cut_lineage, job_dir
 from terrafoot.sources import osm as O
 from terrafoot.sources import poi as P
 
@@ -28,14 +28,20 @@ def _raw(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pois(spark: SparkSession, folder: str) -> DataFrame:
-    """Validated latest PoI versions with parsed shapes."""
-    return P.valid_pois(_raw(spark, folder))
+    """Validated latest PoI versions with parsed shapes, checkpointed so the
+    parse and validation run once however often the shapes are used."""
+    return cut_lineage(P.valid_pois(_raw(spark, folder)))
 
 
 def _osm(spark: SparkSession, folder: str) -> O.OsmTables:
     return O.OsmTables(spark, folder)
 
 
+def _segments(osm: O.OsmTables) -> DataFrame:
+    """Road segments, assembled once and checkpointed for all later joins."""
+    return cut_lineage(O.road_segments(osm))
+
+
 # --- PoI input ----------------------------------------------------------------
 
 
@@ -219,37 +225,37 @@ def city_building_match_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 def join_roads(spark: SparkSession, folder: str) -> DataFrame:
     osm = _osm(spark, folder)
-    return R.join_roads(pois(spark, folder), osm, O.road_segments(osm))
+    return R.join_roads(pois(spark, folder), osm, _segments(osm))
 
 
 def closed_road_relations(spark: SparkSession, folder: str) -> DataFrame:
     osm = _osm(spark, folder)
-    rel = R.closed_road_relations(pois(spark, folder), O.road_segments(osm))
+    rel = R.closed_road_relations(pois(spark, folder), _segments(osm))
     return rel.select("poi_id", "osm_id", "seg_no", "road_contains", "poi_contains", "overlap_road", "overlap_poi", "touching_only")
 
 
 def closed_road_decisions(spark: SparkSession, folder: str) -> DataFrame:
     osm = _osm(spark, folder)
-    return R.closed_road_decisions(R.closed_road_relations(pois(spark, folder), O.road_segments(osm)))
+    return R.closed_road_decisions(R.closed_road_relations(pois(spark, folder), _segments(osm)))
 
 
 def closed_road_decision_counts(spark: SparkSession, folder: str) -> DataFrame:
     osm = _osm(spark, folder)
     p = pois(spark, folder)
-    return R.closed_road_decision_counts(R.closed_road_decisions(R.closed_road_relations(p, O.road_segments(osm))), p)
+    return R.closed_road_decision_counts(R.closed_road_decisions(R.closed_road_relations(p, _segments(osm))), p)
 
 
 def open_road_decisions(spark: SparkSession, folder: str) -> DataFrame:
     osm = _osm(spark, folder)
     p = pois(spark, folder)
-    segs = O.road_segments(osm)
+    segs = _segments(osm)
     return R.open_road_decisions(p, R.join_roads(p, osm, segs), segs).drop("verts")
 
 
 def road_candidates_per_poi(spark: SparkSession, folder: str) -> DataFrame:
     osm = _osm(spark, folder)
     p = pois(spark, folder)
-    segs = O.road_segments(osm)
+    segs = _segments(osm)
     roads = R.join_roads(p, osm, segs)
     rel = R.closed_road_relations(p, segs)
     return R.road_candidates_per_poi(p, roads, R.open_road_decisions(p, roads, segs), rel, R.closed_road_decisions(rel))
@@ -261,7 +267,7 @@ def road_candidates_per_poi(spark: SparkSession, folder: str) -> DataFrame:
 def _closed_pairs(spark: SparkSession, folder: str):
     osm = _osm(spark, folder)
     p = pois(spark, folder)
-    segs = O.road_segments(osm)
+    segs = _segments(osm)
     rel = R.closed_road_relations(p, segs)
     return p, segs, Ov.poi_road_overlays(rel, p, O.closed_road_polygons(segs))
 
@@ -284,7 +290,7 @@ def geom_union(spark: SparkSession, folder: str) -> DataFrame:
 def split_by_line(spark: SparkSession, folder: str) -> DataFrame:
     osm = _osm(spark, folder)
     p = pois(spark, folder)
-    segs = O.road_segments(osm)
+    segs = _segments(osm)
     cut = R.open_road_decisions(p, R.join_roads(p, osm, segs), segs).where("cuts")
     return Ov.split_measures(cut, p)
 
@@ -292,7 +298,7 @@ def split_by_line(spark: SparkSession, folder: str) -> DataFrame:
 def union_footprint(spark: SparkSession, folder: str) -> DataFrame:
     osm = _osm(spark, folder)
     p = pois(spark, folder)
-    rings = O.building_rings(osm)
+    rings = cut_lineage(O.building_rings(osm))
     chosen = B.selected_rings(B.polygon_overlap(p, osm, rings), rings)
     return Ov.union_footprints(p, chosen).select("poi_id", "n_parts", "footprint_area", "hole_area_dropped")
 
@@ -304,13 +310,13 @@ def poi_buffer(spark: SparkSession, folder: str, metres: float = 10.0) -> DataFr
 def prune_polygon_via_highway(spark: SparkSession, folder: str) -> DataFrame:
     osm = _osm(spark, folder)
     start = FP.from_pois(pois(spark, folder).where(F.col("n_parts") == 1))
-    out = FP.prune_stage(start, osm, O.road_segments(osm))
+    out = FP.prune_stage(start, osm, _segments(osm))
     return out.select("poi_id", "area_before", "area_after", F.col("n_steps").alias("n_cutters"), "corrected")
 
 
 def correct_polygon_via_highway(spark: SparkSession, folder: str) -> DataFrame:
     osm = _osm(spark, folder)
-    out = FP.correct_stage(FP.from_pois(pois(spark, folder)), O.road_segments(osm))
+    out = FP.correct_stage(FP.from_pois(pois(spark, folder)), _segments(osm))
     return out.select("poi_id", "area_after", "n_parts", "n_applied", "corrected")
 
 
@@ -318,7 +324,7 @@ def get_road_correction(spark: SparkSession, folder: str, metres: float = 10.0,
     """Road correction of every single-part PoI with a ``metres`` buffer."""
     osm = _osm(spark, folder)
     start = FP.from_pois(pois(spark, folder).where(F.col("n_parts") == 1))
-    out = FP.road_correction(start, metres, ignore_buffer, osm, O.road_segments(osm))
+    out = FP.road_correction(start, metres, ignore_buffer, osm, _segments(osm))
     after = FP.state_of(out)
     return start.select("poi_id", F.col("area").alias("area_before")).join(
         after.select("poi_id", F.col("area").alias("area_after"), "n_parts", F.col("wkt").alias("corrected_wkt")), "poi_id", "left")
@@ -326,7 +332,7 @@ def get_road_correction(spark: SparkSession, folder: str, metres: float = 10.0,
 
 def footprint_building_stage(spark: SparkSession, folder: str) -> DataFrame:
     osm = _osm(spark, folder)
-    out = FP.building_stage(pois(spark, folder), osm, O.road_segments(osm))
+    out = FP.building_stage(pois(spark, folder), osm, _segments(osm))
     return out.drop("exterior_wkt")
 
 
