@@ -13,6 +13,8 @@ replay them road by road against the changing polygon.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from terrafoot.functions import measures as M
 from terrafoot.functions import wkt
 from terrafoot.functions.expr import let
 from terrafoot.operators import spatial as S
+from terrafoot.session import cut_lineage
 from terrafoot.sources import osm as O
 
 CELL_DEG = 0.01
@@ -207,3 +210,77 @@ def closed_road_decision_counts(decisions: DataFrame, pois: DataFrame) -> DataFr
     return d.groupBy("city_id", "decision").agg(
         F.count(F.lit(1)).alias("n_pairs"), F.count_distinct("poi_id").alias("n_pois"),
     )
+
+
+def _mercator_edges(lines_or_rings: Column) -> Column:
+    """All consecutive-vertex segments of an array of vertex lists, projected
+    to Web Mercator metres: array<struct<ax, ay, bx, by>>. A one-vertex list
+    gives one zero-length segment so a lone point still has a distance."""
+
+    def seg(r: Column, i: Column) -> Column:
+        ax, ay = M.mercator_xy(r[i].getField("x"), r[i].getField("y"))
+        bx, by = M.mercator_xy(r[i + 1].getField("x"), r[i + 1].getField("y"))
+        return F.struct(ax.alias("ax"), ay.alias("ay"), bx.alias("bx"), by.alias("by"))
+
+    def of(r: Column) -> Column:
+        one = F.when(F.size(r) == 1, F.array(r[0], r[0])).otherwise(r)
+        return F.transform(F.sequence(F.lit(0), F.greatest(F.size(one) - 2, F.lit(0))), lambda i: seg(one, i))
+
+    return F.flatten(F.transform(lines_or_rings, of))
+
+
+def _point_seg_d2(px: Column, py: Column, ax: Column, ay: Column, bx: Column, by: Column) -> Column:
+    dx, dy = bx - ax, by - ay
+    l2 = dx * dx + dy * dy
+    t = F.when(l2 > 0, F.least(F.lit(1.0), F.greatest(F.lit(0.0), ((px - ax) * dx + (py - ay) * dy) / F.when(l2 > 0, l2)))).otherwise(F.lit(0.0))
+    qx, qy = ax + t * dx, ay + t * dy
+    return (px - qx) * (px - qx) + (py - qy) * (py - qy)
+
+
+def roads_within(pois: DataFrame, osm: O.OsmTables, metres: float = 10.0, cell: float = CELL_DEG) -> DataFrame:
+    """(poi_id, osm_id, distance_m) of roads within ``metres`` of each PoI,
+    distances in Web Mercator metres between the filled polygon and the lines.
+
+    Candidates come from the grid join with the PoI boxes grown by the
+    largest number of degrees ``metres`` can span (a Mercator metre is at most
+    180 / (π R) degrees on either axis). Each candidate pair is then expanded
+    in place into (PoI edge, road segment) rows: the least segment distance,
+    0 where segments meet; a road whose first vertex lies inside the PoI is at
+    distance 0 too (parity of crossings of a ray from that vertex).
+    """
+    margin = metres / M.EARTH_RADIUS_M * 180.0 / math.pi * 1.000001
+    left = pois.select("poi_id", "geom", *S.bbox_columns("l_", F.col("geom")))
+    pairs = S.grid_pairs(left, road_line_rows(osm), cell, margin=margin)
+    v0x, v0y = M.mercator_xy(F.col("lines")[0][0].getField("x"), F.col("lines")[0][0].getField("y"))
+    staged = cut_lineage(pairs.select(
+        "poi_id", F.col("r_osm_id").alias("osm_id"), F.xxhash64("lines").alias("line_key"),
+        _mercator_edges(F.flatten(F.col("geom"))).alias("_pe"), _mercator_edges(F.col("lines")).alias("_le"),
+        v0x.alias("_vx"), v0y.alias("_vy"),
+    ))
+    key = ["poi_id", "osm_id", "line_key"]
+
+    # parity of crossings of the ray x -> +inf from the road's first vertex
+    pe = staged.select(*key, "_vx", "_vy", F.explode("_pe").alias("e"))
+    ax, ay, bx, by = (F.col(f"e.{k}") for k in ("ax", "ay", "bx", "by"))
+    crosses = ((ay > F.col("_vy")) != (by > F.col("_vy"))) & (
+        F.col("_vx") < ax + (F.col("_vy") - ay) * (bx - ax) / F.when(by != ay, by - ay))
+    inside = pe.groupBy(*key).agg((F.sum(F.coalesce(crosses, F.lit(False)).cast("int")) % 2 == 1).alias("inside"))
+
+    one = staged.select(*key, F.explode("_pe").alias("a"), "_le")
+    both = one.select(*key, "a", F.explode("_le").alias("b"))
+    a = [F.col(f"a.{k}") for k in ("ax", "ay", "bx", "by")]
+    b = [F.col(f"b.{k}") for k in ("ax", "ay", "bx", "by")]
+    o1, o2 = wkt.orient(*a, b[0], b[1]), wkt.orient(*a, b[2], b[3])
+    o3, o4 = wkt.orient(*b, a[0], a[1]), wkt.orient(*b, a[2], a[3])
+    proper = (((o1 > 0) & (o2 < 0)) | ((o1 < 0) & (o2 > 0))) & (((o3 > 0) & (o4 < 0)) | ((o3 < 0) & (o4 > 0)))
+    d2 = F.least(
+        _point_seg_d2(a[0], a[1], *b), _point_seg_d2(a[2], a[3], *b),
+        _point_seg_d2(b[0], b[1], *a), _point_seg_d2(b[2], b[3], *a),
+    )
+    dist = both.groupBy(*key).agg(F.min(F.when(proper, F.lit(0.0)).otherwise(F.sqrt(d2))).alias("d"))
+    per_line = dist.join(inside, key, "left").select(
+        "poi_id", "osm_id", F.when(F.coalesce("inside", F.lit(False)), F.lit(0.0)).otherwise(F.col("d")).alias("d"))
+    return (
+        per_line.groupBy("poi_id", "osm_id").agg(F.min("d").alias("distance_m"))
+        .where(F.col("distance_m") <= F.lit(metres))
+    )

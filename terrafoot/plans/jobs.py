@@ -369,3 +369,49 @@ def footprint_vs_updated(spark: SparkSession, folder: str) -> DataFrame:
         "poi_id", a.alias("footprint_area"), b.alias("updated_area"), i.alias("inter_area"),
         F.when(a + b - i > 0, i / (a + b - i)).alias("iou"),
     )
+
+
+# --- incremental loads ----------------------------------------------------------
+
+
+def poi_latest_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily batches upserted one batch_date at a time into a poi_id-keyed table."""
+    from terrafoot.plans import upserts as U
+
+    target = job_dir(spark, "poi_latest")
+    return U.read_table(spark, U.upsert_batches(spark, _raw(spark, folder), target))
+
+
+def poi_stream_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """The PoI table read as a stream; newest version per poi_id."""
+    from terrafoot.streaming import latest as L
+
+    base = job_dir(spark, "poi_stream")
+    # A glob, so the table may be one file or a folder of part files.
+    source = f"{folder.rstrip('/')}/poi_polygons.parquet*"
+    path = L.run(spark, source, f"{base}/table", f"{base}/checkpoint")
+    return L.read_latest(spark, path)
+
+
+# --- search sets and outlines ---------------------------------------------------
+
+
+def roads_within_buffer(spark: SparkSession, folder: str, metres: float = 10.0) -> DataFrame:
+    """Roads within ``metres`` (Web Mercator) of each valid PoI."""
+    return R.roads_within(pois(spark, folder), _osm(spark, folder), metres)
+
+
+def _outline_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct outer-ring vertices of single-part PoIs per city, on the
+    Albers plane in metres."""
+    p = pois(spark, folder).where(F.col("city_id").isNotNull() & (F.col("n_parts") == 1))
+    v = p.select(F.col("city_id"), F.explode(F.col("parts")[0][0]).alias("q")).distinct()
+    x, y = M.ALBERS.forward(F.col("q.x"), F.col("q.y"))
+    return v.select("city_id", x.alias("x"), y.alias("y"))
+
+
+def boundary_edges_fixed_alpha(spark: SparkSession, folder: str, r: float = 500.0) -> DataFrame:
+    """Per city: points, boundary edges and their length for radius ``r`` metres."""
+    from terrafoot.operators import boundary as Bd
+
+    return Bd.boundary_summary(_outline_points(spark, folder), "city_id", r)
