@@ -36,3 +36,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as a reliable checkpoint (survives executor loss)."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition ``df`` on ``keys`` into at least twice as many
+    partitions as the cluster has cores, before a compute-heavy Python step.
+
+    Adaptive execution sizes partitions by bytes, so a small table of shapes
+    that each need much work (overlays, buffers, folds) would otherwise be
+    packed into a few tasks. A user-given partition count is kept as is.
+    """
+    spark = df.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), 2 * spark.sparkContext.defaultParallelism)
+    return df.repartition(n, *keys)
