@@ -22,7 +22,7 @@ from terrafoot.functions import measures as M
 from terrafoot.functions import wkt
 from terrafoot.functions.expr import let
 from terrafoot.operators import spatial as S
-from terrafoot.session import cut_lineage
+from terrafoot.session import cut_lineage, spread
 from terrafoot.sources import osm as O
 
 CELL_DEG = 0.01
@@ -47,7 +47,7 @@ def parse_lines(text: Column) -> Column:
 
 def road_line_rows(osm: O.OsmTables) -> DataFrame:
     """Line rows of roads (osm_id >= 0) whose WKT parses: osm_id, lines, box."""
-    rows = O.road_lines(osm).select("osm_id", parse_lines(F.col("way")).alias("lines")).where(F.col("lines").isNotNull())
+    rows = spread(O.road_lines(osm), "osm_id").select("osm_id", parse_lines(F.col("way")).alias("lines")).where(F.col("lines").isNotNull())
     return rows.select(
         F.col("osm_id").alias("r_osm_id"), "lines", *S.bbox_columns("r_", F.array(F.col("lines")))
     )
@@ -89,7 +89,9 @@ def lines_meet_polygon(geom: Column, lines: Column) -> Column:
 def join_roads(pois: DataFrame, osm: O.OsmTables, segments: DataFrame, cell: float = CELL_DEG) -> DataFrame:
     """(poi_id, osm_id, n_open, n_closed) of roads whose line meets the PoI."""
     left = pois.select("poi_id", "geom", *S.bbox_columns("l_", F.col("geom")))
-    pairs = S.grid_pairs(left, road_line_rows(osm), cell)
+    # spread: the exact line test is heavy per pair, and a small pair table
+    # would otherwise be packed into a few tasks
+    pairs = spread(S.grid_pairs(left, road_line_rows(osm), cell), "poi_id")
     hits = pairs.where(lines_meet_polygon(F.col("geom"), F.col("lines"))).select("poi_id", F.col("r_osm_id").alias("osm_id")).distinct()
     counts = segments.groupBy("osm_id").agg(
         F.count_if(~F.col("is_closed")).cast("int").alias("n_open"),

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from terrafoot.functions import measures as M
 from terrafoot.functions import wkt
 from terrafoot.functions.expr import let
+from terrafoot.session import spread
 
 NODE_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()), T.StructField("lat", T.LongType()), T.StructField("lon", T.LongType()),
@@ -233,7 +234,7 @@ def building_rings(osm: OsmTables) -> DataFrame:
     Columns: osm_id, way_id, n_vertices, area, min/max lon/lat, self_crossing,
     ring (closed vertex list in stored direction).
     """
-    ways = building_ways(osm).where("is_closed")
+    ways = spread(building_ways(osm).where("is_closed"), "way_id")
     ring = closed_ring(F.col("verts"))
     shaped = ways.select(
         "way_id",
@@ -405,7 +406,7 @@ def road_segments(osm: OsmTables) -> DataFrame:
     Columns: osm_id, seg_no, is_closed, node_ids, n_nodes, highway, access,
     diameter (raw haversine, degrees used as radians), verts (array of x, y).
     """
-    ways = road_ways(osm).where(F.col("n_nodes") >= 1)
+    ways = spread(road_ways(osm).where(F.col("n_nodes") >= 1), "osm_id")
     segs = ways.select(
         "osm_id", "node_ids", "lons", "lats",
         F.posexplode(split_at_revisits(F.col("node_ids"))).alias("seg_no", "seg"),
