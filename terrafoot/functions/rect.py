@@ -53,7 +53,7 @@ def rect_of(pts: np.ndarray) -> tuple[float, float, float, list[dict]]:
         return 0.0, 0.0, d, [{"x": float(a), "y": float(b)} for a, b in ring]
     o = h[0]
     e = np.roll(h, -1, axis=0) - h
-    ln = np.hypot(e[:, 0], e[:, 1])
+    ln = np.sqrt(e[:, 0] * e[:, 0] + e[:, 1] * e[:, 1])  # same arithmetic as the column form
     ok = ln > 0
     c, s = e[ok, 0] / ln[ok], e[ok, 1] / ln[ok]
     rel = h - o

@@ -109,7 +109,8 @@ def closed_road_relations(pois: DataFrame, segments: DataFrame, cell: float = CE
     overlap_road, overlap_poi, touching_only, plus area_poi, area_road,
     inter_area, highway, access.
     """
-    rings = O.closed_road_polygons(segments).where(~F.col("self_crossing"))
+    # ring tests run once over spread partitions and are stored before the filter
+    rings = cut_lineage(O.closed_road_polygons(spread(segments, "osm_id"))).where(~F.col("self_crossing"))
     right = rings.select(
         F.col("osm_id").alias("r_osm_id"), F.col("seg_no").alias("r_seg_no"),
         M.oriented(F.array(F.array(F.col("ring")))).alias("road_geom"),
