@@ -359,10 +359,12 @@ def poi_footprint_city(spark: SparkSession, folder: str, city: int = 7) -> DataF
 def footprint_vs_updated(spark: SparkSession, folder: str) -> DataFrame:
     """Footprint against the hand-corrected polygon: shared area and IoU."""
     osm = _osm(spark, folder)
-    p = pois(spark, folder)
+    upd = cut_lineage(P.updated_polygons(_raw(spark, folder)).where("valid").select("poi_id", "ugeom"))
+    # A footprint depends only on its own PoI and the map, so only PoIs with
+    # a usable hand-corrected polygon need one.
+    p = pois(spark, folder).join(upd.select("poi_id"), "poi_id", "left_semi")
     fp = FP.footprints(p, osm).where(F.col("osm_polygon").isNotNull())
     fgeom = fp.select("poi_id", M.oriented(wkt.parse_parts(F.col("osm_polygon"))).alias("fgeom"))
-    upd = P.updated_polygons(_raw(spark, folder)).where("valid").select("poi_id", "ugeom")
     m = S.overlap_measures(fgeom.join(upd, "poi_id"), ["poi_id"], "fgeom", "ugeom")
     a, b, i = F.col("area_a"), F.col("area_b"), F.col("inter_area")
     return m.select(
