@@ -1,4 +1,4 @@
-"""Whole jobs on the smallest tables: reference SQL in DuckDB must give the
+"""Whole jobs on the smallest tables: SQL in DuckDB must give the
 same rows, and jobs without SQL are held to laws of their output."""
 
 from __future__ import annotations
@@ -65,7 +65,7 @@ def _same(spark_df, duck_df, rel=1e-12):
     ],
     ids=["exact_duplicates", "late_rows", "node_degrees", "expand_relations"],
 )
-def test_matches_reference_sql(spark, duck, small, job, sql):
+def test_matches_duckdb_sql(spark, duck, small, job, sql):
     _same(job(spark, small), duck.execute(sql).df())
 
 
