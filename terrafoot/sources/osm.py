@@ -113,6 +113,25 @@ def usable_rows(osm: OsmTables) -> dict[str, tuple[DataFrame, Column]]:
     }
 
 
+# DuckDB statement of load_report, for tests (a looser WKT test by regex).
+LOAD_REPORT_SQL = r"""
+SELECT 'osm_nodes' AS table_name, count(*) AS n_rows, count(DISTINCT id) AS n_ids,
+       CAST(0 AS BIGINT) AS n_bad, CAST(0 AS BIGINT) AS n_relations FROM osm_nodes
+UNION ALL
+SELECT 'osm_ways', count(*), count(DISTINCT id), CAST(count_if(len(nodes) < 2) AS BIGINT), CAST(0 AS BIGINT) FROM osm_ways
+UNION ALL
+SELECT 'osm_rels', count(*), count(DISTINCT id), CAST(count_if(len(parts) = 0) AS BIGINT), CAST(0 AS BIGINT) FROM osm_rels
+UNION ALL
+SELECT 'osm_polygon', count(*), count(DISTINCT osm_id),
+       CAST(count_if(way IS NULL OR NOT regexp_matches(trim(way), '^(?i)(MULTI)?POLYGON\s*\(.*\)$')) AS BIGINT),
+       CAST(count_if(osm_id < 0) AS BIGINT) FROM osm_polygon
+UNION ALL
+SELECT 'osm_line', count(*), count(DISTINCT osm_id),
+       CAST(count_if(way IS NULL OR NOT regexp_matches(trim(way), '^(?i)(MULTI)?LINESTRING\s*\(.*\)$')) AS BIGINT),
+       CAST(count_if(osm_id < 0) AS BIGINT) FROM osm_line
+"""
+
+
 def load_report(osm: OsmTables, out_dir: str | None = None) -> DataFrame:
     """One row per table: n_rows, n_ids, n_bad, n_relations. With ``out_dir``
     the usable rows of each table are written there as prepared tables."""

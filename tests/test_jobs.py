@@ -62,8 +62,9 @@ def _same(spark_df, duck_df, rel=1e-12):
         (jobs.poi_late_rows, PR.LATE_ROWS_SQL),
         (jobs.osm_node_degrees, O.NODE_DEGREES_SQL),
         (jobs.expand_relations, O.EXPAND_RELATIONS_SQL),
+        (jobs.load_osm_extract, O.LOAD_REPORT_SQL),
     ],
-    ids=["exact_duplicates", "late_rows", "node_degrees", "expand_relations"],
+    ids=["exact_duplicates", "late_rows", "node_degrees", "expand_relations", "load_report"],
 )
 def test_matches_duckdb_sql(spark, duck, small, job, sql):
     _same(job(spark, small), duck.execute(sql).df())
