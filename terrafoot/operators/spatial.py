@@ -49,19 +49,14 @@ def _cells(df: DataFrame, prefix: str, cell: float) -> DataFrame:
     )
 
 
-def grid_pairs(left: DataFrame, right: DataFrame, cell: float, margin: float = 0.0) -> DataFrame:
-    """Pairs of rows whose bounding boxes meet (closed boxes).
+def _n_cells(prefix: str, cell: float) -> Column:
+    """Number of grid cells the box with columns {prefix}minx... covers."""
+    nx = F.floor(F.col(f"{prefix}maxx") / cell) - F.floor(F.col(f"{prefix}minx") / cell) + 1
+    ny = F.floor(F.col(f"{prefix}maxy") / cell) - F.floor(F.col(f"{prefix}miny") / cell) + 1
+    return nx * ny
 
-    ``left`` carries ``l_minx, l_miny, l_maxx, l_maxy``; ``right`` carries
-    ``r_...`` likewise. ``margin`` grows the left boxes first (a search
-    distance in the boxes' unit). Column names of the two sides must differ.
-    """
-    if margin:
-        left = left.select(
-            *[c for c in left.columns if c not in ("l_minx", "l_miny", "l_maxx", "l_maxy")],
-            (F.col("l_minx") - margin).alias("l_minx"), (F.col("l_miny") - margin).alias("l_miny"),
-            (F.col("l_maxx") + margin).alias("l_maxx"), (F.col("l_maxy") + margin).alias("l_maxy"),
-        )
+
+def _cell_join(left: DataFrame, right: DataFrame, cell: float) -> DataFrame:
     lc = _cells(left, "l_", cell)
     rc = _cells(right, "r_", cell).withColumnRenamed("_cx", "_rcx").withColumnRenamed("_cy", "_rcy")
     meet = (
@@ -76,6 +71,35 @@ def grid_pairs(left: DataFrame, right: DataFrame, cell: float, margin: float = 0
     return joined.where(meet & home).drop("_cx", "_cy", "_rcx", "_rcy")
 
 
+def grid_pairs(left: DataFrame, right: DataFrame, cell: float, margin: float = 0.0,
+               max_cells: int = 4096, coarse_factor: int = 64) -> DataFrame:
+    """Pairs of rows whose bounding boxes meet (closed boxes).
+
+    ``left`` carries ``l_minx, l_miny, l_maxx, l_maxy``; ``right`` carries
+    ``r_...`` likewise. ``margin`` grows the left boxes first (a search
+    distance in the boxes' unit). Column names of the two sides must differ.
+
+    A box covering more than ``max_cells`` cells (a very long road, a huge
+    outline) would explode into too many rows; pairs involving such a box are
+    found on a grid ``coarse_factor`` times coarser instead. The two sets are
+    disjoint (both boxes small, or at least one large), so every pair comes
+    out exactly once.
+    """
+    if margin:
+        left = left.select(
+            *[c for c in left.columns if c not in ("l_minx", "l_miny", "l_maxx", "l_maxy")],
+            (F.col("l_minx") - margin).alias("l_minx"), (F.col("l_miny") - margin).alias("l_miny"),
+            (F.col("l_maxx") + margin).alias("l_maxx"), (F.col("l_maxy") + margin).alias("l_maxy"),
+        )
+    l_small = _n_cells("l_", cell) <= max_cells
+    r_small = _n_cells("r_", cell) <= max_cells
+    coarse = cell * coarse_factor
+    fine = _cell_join(left.where(l_small), right.where(r_small), cell)
+    big_left = _cell_join(left.where(~l_small), right, coarse)
+    big_right = _cell_join(left.where(l_small), right.where(~r_small), coarse)
+    return fine.unionByName(big_left).unionByName(big_right)
+
+
 def edges(df: DataFrame, keys: list[str], geom: str, ox: Column, oy: Column, prefix: str) -> DataFrame:
     """One row per ring edge of ``geom`` (a ``GEOM``), recentred on (ox, oy).
 

@@ -30,12 +30,15 @@ def test_grid_pairs_equal_brute_force(spark):
     right.append((999, 0.6, 0.5, 0.7, 0.6))
     ldf = spark.createDataFrame(left, "lid int, l_minx double, l_miny double, l_maxx double, l_maxy double")
     rdf = spark.createDataFrame(right, "rid int, r_minx double, r_miny double, r_maxx double, r_maxy double")
-    got = sorted((r.lid, r.rid) for r in S.grid_pairs(ldf, rdf, 0.07).select("lid", "rid").collect())
     want = sorted(
         (a[0], b[0]) for a in left for b in right
         if a[1] <= b[3] and b[1] <= a[3] and a[2] <= b[4] and b[2] <= a[4]
     )
+    got = sorted((r.lid, r.rid) for r in S.grid_pairs(ldf, rdf, 0.07).select("lid", "rid").collect())
     assert got == want
+    # with a low cell cap the large boxes take the coarse grid: same pairs, none twice
+    capped = sorted((r.lid, r.rid) for r in S.grid_pairs(ldf, rdf, 0.07, max_cells=4, coarse_factor=5).select("lid", "rid").collect())
+    assert capped == want
 
 
 def _star(rnd, cx, cy, n, r0, r1):
