@@ -8,16 +8,24 @@ sub-folder of it so that runs never overwrite each other.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; fails when unset."""
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    When it is unset, a local session gets a fresh folder of its own; on a
+    cluster, whose executors could not read that, this fails.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and re.match(r"local(\[|$)", spark.sparkContext.master):
+        root = tempfile.mkdtemp(prefix="run-")
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: jobs of this library write their "
