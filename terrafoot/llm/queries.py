@@ -6,16 +6,47 @@ parquet, and returns one DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
-from terrafoot.llm import simhash
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from terrafoot.llm import language_id, sentencepiece_codec, simhash
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def _in_fold(folds: int, fold: int) -> Column:
+    """Whether a document belongs to one fold, drawn by the checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+
+
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash of every document and the near-duplicate component it belongs to:
     3-word shingles, at most 2 differing bits."""
     return simhash.near_duplicates(_documents(spark, folder), shingle_words=3, distance=2)
+
+
+def sentencepiece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text decoded from
+    them, to compare tokenised copies of a corpus without moving them."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = sentencepiece_codec.encode(_documents(spark, folder), model)
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document, learned from three quarters of them;
+    ``held_out`` marks the rest, on which accuracy can be measured."""
+    docs = _documents(spark, folder).withColumn("held_out", _in_fold(4, 2))
+    predict = language_id.classifier(language_id.learn(docs.where(~F.col("held_out"))))
+    return docs.select("doc_id", "held_out", predict("text").alias("p")).select(
+        "doc_id", "held_out", F.col("p.lang").alias("lang_pred"), "p.score", "p.rejected"
+    )
