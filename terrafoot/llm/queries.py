@@ -11,7 +11,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrafoot.llm import language_id, sentencepiece_codec, simhash
+from terrafoot.llm import language_id, sentencepiece_codec, simhash, toxicity
+
+#: From this probability on, a text or sentence counts as toxic.
+TOXIC = 0.7
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,3 +53,18 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return docs.select("doc_id", "held_out", predict("text").alias("p")).select(
         "doc_id", "held_out", F.col("p.lang").alias("lang_pred"), "p.score", "p.rejected"
     )
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document and its offending sentences, learned from the
+    labels of two thirds of the ids; ``held_out`` marks the rest."""
+    docs = _documents(spark, folder)
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(~_in_fold(3, 1))
+    score = toxicity.scorer(toxicity.learn(docs, labels))
+    return docs.select("doc_id", _in_fold(3, 1).alias("held_out"), score("text").alias("s")).select(
+        "doc_id",
+        "held_out",
+        "s.score",
+        (F.col("s.score") >= TOXIC).cast("int").alias("predicted"),
+        F.filter("s.sentences", lambda x: x["score"] >= TOXIC).alias("toxic_sentences"),
+    )
