@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrafoot.llm import language_id, sentencepiece_codec, simhash, toxicity
+from terrafoot.llm import hash_ring, language_id, length_buckets, sentencepiece_codec, simhash, toxicity
 
 #: From this probability on, a text or sentence counts as toxic.
 TOXIC = 0.7
@@ -68,3 +68,25 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("s.score") >= TOXIC).cast("int").alias("predicted"),
         F.filter("s.sentences", lambda x: x["score"] >= TOXIC).alias("toxic_sentences"),
     )
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents over 24 shards whose counts differ by at most one."""
+    text = F.coalesce("text", F.lit(""))
+    rows = _documents(spark, folder).select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32")
+    )
+    return hash_ring.place(rows, "doc_id", shards=24, order=["text_crc32", "size"]).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def document_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """The padded training batch and position of every document."""
+    return batches(_documents(spark, folder))
+
+
+def batches(docs: DataFrame) -> DataFrame:
+    """Batches of 65,536 tokens in 16 length buckets; tokens are words and an end."""
+    rows = docs.select("doc_id", length_buckets.word_tokens(F.col("text")).alias("n_tokens"))
+    return length_buckets.pack(rows, "n_tokens", "doc_id", token_budget=65_536, buckets=16)
