@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
 _LEVEL, _BLOCK = 5, 4096
+#: Blank space after a text: without it, the library stores texts of a few words uncompressed.
+_TAIL = b" " * 32
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
@@ -82,6 +84,7 @@ def classifier(dictionaries: dict[str, bytes], min_margin: int = 1) -> Callable[
             words = _letters(text)
             if not words or not compress:
                 return UNDETERMINED, 0.0, True
+            words += _TAIL
             blocks = [words[i : i + _BLOCK] for i in range(0, len(words), _BLOCK)]
             sizes = sorted((sum(len(f(b)) for b in blocks), lang) for lang, f in compress.items())
             least, lang = sizes[0]

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrafoot.llm import hash_ring, language_id, length_buckets, sentencepiece_codec, simhash, toxicity
+from terrafoot.llm import hash_ring, hidden_markov, language_id, length_buckets, sentencepiece_codec, simhash, toxicity
 
 #: From this probability on, a text or sentence counts as toxic.
 TOXIC = 0.7
@@ -90,3 +90,14 @@ def batches(docs: DataFrame) -> DataFrame:
     """Batches of 65,536 tokens in 16 length buckets; tokens are words and an end."""
     rows = docs.select("doc_id", length_buckets.word_tokens(F.col("text")).alias("n_tokens"))
     return length_buckets.pack(rows, "n_tokens", "doc_id", token_budget=65_536, buckets=16)
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Likelihood of every document under a hidden Markov model and under word
+    frequencies alone, learned from six sevenths of the ids; ``held_out`` marks
+    the rest, on which the two can be compared."""
+    docs = _documents(spark, folder)
+    learned = docs.where(~_in_fold(7, 2))
+    counts = hidden_markov.count_words(learned)
+    scored = hidden_markov.score(docs, counts, hidden_markov.train(learned, counts))
+    return scored.select("doc_id", _in_fold(7, 2).alias("held_out"), *[c for c in scored.columns if c != "doc_id"])

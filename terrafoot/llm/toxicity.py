@@ -133,8 +133,8 @@ def learn(
     """Fits the model on at most about ``sample_rows`` labelled documents, taken
     evenly from ``labels`` (``id_col``, ``label_col`` 0 or 1; other rows are left out).
 
-    Evidence is kept when its documents lean to the toxic side so clearly that among
-    all candidates about ``chance_finds`` would do so by chance. ``max_evidence`` bounds what is sent to the driver and the tasks.
+    Evidence is kept when more than half of its documents are toxic, and so clearly
+    that among all candidates about ``chance_finds`` would be by chance. ``max_evidence`` bounds what is sent to the driver and the tasks.
     Without toxic or without clean documents the model scores all texts alike.
     """
     rows = labels.select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("_label")).where("_label in (0, 1)")
@@ -156,7 +156,7 @@ def learn(
     def bits(t: int, c: int) -> float:
         share = t / (t + c)
         other = c * np.log2((1 - share) / (1 - base)) if c else 0.0
-        return float(t * np.log2(share / base) + other) if share > base else 0.0
+        return float(t * np.log2(share / base) + other) if share > max(base, 0.5) else 0.0
 
     min_bits = np.log2(max(1, len(with_toxic)) / chance_finds)
     evidence = sorted(e for e, t in with_toxic.items() if bits(t, with_clean.get(e, 0)) > min_bits)
