@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrafoot.llm import hash_ring, hidden_markov, language_id, length_buckets, sentencepiece_codec, simhash, toxicity
+from terrafoot.llm import hash_ring, hidden_markov, language_id, length_buckets, prefix_forest, sentencepiece_codec, simhash, toxicity
 
 #: From this probability on, a text or sentence counts as toxic.
 TOXIC = 0.7
@@ -101,3 +101,9 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     counts = hidden_markov.count_words(learned)
     scored = hidden_markov.score(docs, counts, hidden_markov.train(learned, counts))
     return scored.select("doc_id", _in_fold(7, 2).alias("held_out"), *[c for c in scored.columns if c != "doc_id"])
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 nearest vectors, by cosine, of every vector whose id is a multiple of 50."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return prefix_forest.nearest(vectors, vectors.where("vec_id % 50 = 0"), k=5)
