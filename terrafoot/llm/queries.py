@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrafoot.llm import hash_ring, hidden_markov, language_id, length_buckets, prefix_forest, sentencepiece_codec, simhash, toxicity
+from terrafoot.llm import hash_ring, hidden_markov, language_id, length_buckets, minhash, prefix_forest, sentencepiece_codec, simhash, toxicity
 
 #: From this probability on, a text or sentence counts as toxic.
 TOXIC = 0.7
@@ -107,3 +107,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 5 nearest vectors, by cosine, of every vector whose id is a multiple of 50."""
     vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
     return prefix_forest.nearest(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """MinHash fingerprint of every document, of an edited text, and their likeness."""
+    return minhash.with_neighbours(_documents(spark, folder))
