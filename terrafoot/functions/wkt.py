@@ -19,12 +19,13 @@ RING = "array<struct<x:double,y:double>>"
 
 # Grammar of accepted text, written with possessive quantifiers so that the
 # Java regex engine never backtracks on long or truncated strings.
-_NUM = r"[-+]?+(?:\d++(?:\.\d*+)?+|\.\d++)(?:[eE][-+]?+\d++)?+"
-_PT = rf"{_NUM}\s++{_NUM}"
+NUMBER = r"[-+]?+(?:\d++(?:\.\d*+)?+|\.\d++)(?:[eE][-+]?+\d++)?+"
+_PT = rf"{NUMBER}\s++{NUMBER}"
 _RING = rf"\(\s*+{_PT}(?:\s*+,\s*+{_PT})*+\s*+\)"
 _POLY = rf"\(\s*+{_RING}(?:\s*+,\s*+{_RING})*+\s*+\)"
 POLYGON_RE = rf"(?i)^POLYGON\s*+{_POLY}$"
 MULTIPOLYGON_RE = rf"(?i)^MULTIPOLYGON\s*+\(\s*+{_POLY}(?:\s*+,\s*+{_POLY})*+\s*+\)$"
+LINES_RE = rf"(?i)^(?:LINESTRING\s*+{_RING}|MULTILINESTRING\s*+{_POLY})$"
 EMPTY_RE = r"(?i)^(?:MULTI)?POLYGON\s*+(?:EMPTY|\(\s*+EMPTY\s*+\))$"
 
 # Order in which validity reasons are tested; the first that applies is kept.
@@ -41,17 +42,18 @@ def _compact(t: Column) -> Column:
     return F.upper(F.regexp_replace(no_pad, r"\s+", " "))
 
 
+def _point(s: Column) -> Column:
+    xy = F.split(s, " ")
+    return F.struct(xy.getItem(0).try_cast("double").alias("x"), xy.getItem(1).try_cast("double").alias("y"))
+
+
 def parse_parts(t: Column) -> Column:
     """Parse trimmed WKT text into ``GEOM``; call only on syntactically valid text."""
     c = _compact(t)
     core = F.regexp_extract(c, r"^(?:MULTI)?POLYGON\(\(\(?(.*?)\)?\)\)$", 1)
 
-    def point(s: Column) -> Column:
-        xy = F.split(s, " ")
-        return F.struct(xy.getItem(0).try_cast("double").alias("x"), xy.getItem(1).try_cast("double").alias("y"))
-
     def ring(s: Column) -> Column:
-        return F.transform(F.split(s, ","), point)
+        return F.transform(F.split(s, ","), _point)
 
     def part(s: Column) -> Column:
         return F.transform(F.split(s, r"\),\("), ring)
@@ -59,6 +61,15 @@ def parse_parts(t: Column) -> Column:
     return F.transform(F.split(core, r"\)\),\(\("), part)
 
 
+def parse_lines(text: Column) -> Column:
+    """LINESTRING / MULTILINESTRING text -> array of polylines of (x, y);
+    NULL when the text is not such WKT."""
+    t = trimmed(text)
+    core = F.regexp_extract(_compact(t), r"^(?:MULTI)?LINESTRING\(\(?(.*?)\)?\)$", 1)
+    lines = F.transform(F.split(core, r"\),\("), lambda part: F.transform(F.split(part, ","), _point))
+    return F.when(t.rlike(LINES_RE), lines)
+
+
 def syntax_ok(t: Column) -> Column:
     return t.rlike(POLYGON_RE) | t.rlike(MULTIPOLYGON_RE)
 

@@ -14,120 +14,100 @@ replay them road by road against the changing polygon.
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terrafoot.functions import measures as M
 from terrafoot.functions import wkt
-from terrafoot.functions.expr import let
 from terrafoot.operators import spatial as S
 from terrafoot.session import cut_lineage, spread
 from terrafoot.sources import osm as O
 
-CELL_DEG = 0.01
 CONTAIN_EPS = 1e-6
 
-_LINE_POINT = r"[-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?\s+[-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?"
 
+@dataclass
+class RoadMap:
+    """What the road stages look up, prepared once and stored.
 
-def parse_lines(text: Column) -> Column:
-    """LINESTRING / MULTILINESTRING WKT -> array of polylines of (x, y);
-    NULL when the text is not such WKT."""
-    t = F.upper(F.regexp_replace(F.regexp_replace(wkt.trimmed(text), r"\s*([(),])\s*", "$1"), r"\s+", " "))
-    ok = t.rlike(rf"^(?:LINESTRING\({_LINE_POINT}(?:,{_LINE_POINT})*\)|MULTILINESTRING\(\({_LINE_POINT}(?:,{_LINE_POINT})*\)(?:,\({_LINE_POINT}(?:,{_LINE_POINT})*\))*\))$")
-    core = F.regexp_extract(t, r"^(?:MULTI)?LINESTRING\(\(?(.*?)\)?\)$", 1)
-
-    def point(s: Column) -> Column:
-        xy = F.split(s, " ")
-        return F.struct(xy.getItem(0).try_cast("double").alias("x"), xy.getItem(1).try_cast("double").alias("y"))
+    ``lines``: every straight piece of every road line (r_osm_id, piece, its
+    box). ``segments``: closed loops and open pieces of the road ways.
+    ``closed``: the closed loops without self-crossing as outlined polygons,
+    with their tags.
+    """
 
-    return F.when(ok, F.transform(F.split(core, r"\),\("), lambda part: F.transform(F.split(part, ","), point)))
+    lines: DataFrame
+    segments: DataFrame
+    closed: DataFrame
 
 
-def road_line_rows(osm: O.OsmTables) -> DataFrame:
-    """Line rows of roads (osm_id >= 0) whose WKT parses: osm_id, lines, box."""
-    rows = spread(O.road_lines(osm), "osm_id").select("osm_id", parse_lines(F.col("way")).alias("lines")).where(F.col("lines").isNotNull())
-    return rows.select(
-        F.col("osm_id").alias("r_osm_id"), "lines", *S.bbox_columns("r_", F.array(F.col("lines")))
-    )
+def road_map(osm: O.OsmTables) -> RoadMap:
+    segments = cut_lineage(O.road_segments(osm))
+    # ring tests run once over spread partitions and are stored before the filter
+    rings = cut_lineage(O.closed_road_polygons(spread(segments, "osm_id"))).where(~F.col("self_crossing"))
+    closed = S.outlined(
+        rings.withColumn("road_geom", M.oriented(F.array(F.array("ring")))), "r", "road_geom", "osm_id", "seg_no", "highway", "access", "ring")
+    return RoadMap(line_pieces(osm), segments, closed)
 
 
-def point_in(px: Column, py: Column, edges: Column) -> Column:
-    """Even-odd test of (px, py) against polygon edges (array of ax, ay, bx, by)."""
-    n = F.aggregate(
-        edges, F.lit(0),
-        lambda acc, e: acc + F.when(
-            ((e.getField("ay") > py) != (e.getField("by") > py))
-            & (px < e.getField("ax") + (py - e.getField("ay")) * (e.getField("bx") - e.getField("ax")) / (e.getField("by") - e.getField("ay"))),
-            1,
-        ).otherwise(0),
-    )
-    return n % 2 == 1
+def _whole(line: Column) -> Column:
+    """A line of one vertex as a piece of no length, so that it still has a place."""
+    return F.when(F.size(line) == 1, F.array(line[0], line[0])).otherwise(line)
 
 
-def lines_meet_polygon(geom: Column, lines: Column) -> Column:
-    """A polyline set shares a point with a filled polygon: an edge of one
-    touches an edge of the other, or a line's first vertex lies inside."""
-    ox = geom[0][0][0].getField("x")
-    oy = geom[0][0][0].getField("y")
+def line_pieces(osm: O.OsmTables) -> DataFrame:
+    """Straight pieces of road lines (osm_id >= 0) whose WKT parses."""
+    rows = spread(O.road_lines(osm), "osm_id").select("osm_id", wkt.parse_lines(F.col("way")).alias("lines"))
+    pieces = rows.select(F.col("osm_id").alias("r_osm_id"), F.explode(S.edge_list(F.transform("lines", _whole))).alias("piece"))
+    return cut_lineage(pieces.select(
+        "r_osm_id", F.monotonically_increasing_id().alias("piece_no"), "piece",
+        F.least("piece.ax", "piece.bx").alias("r_minx"), F.least("piece.ay", "piece.by").alias("r_miny"),
+        F.greatest("piece.ax", "piece.bx").alias("r_maxx"), F.greatest("piece.ay", "piece.by").alias("r_maxy"),
+    ))
 
-    def test(pe: Column, le: Column) -> Column:
-        cross = F.exists(pe, lambda a: F.exists(le, lambda b: wkt._boxes_meet(a, b) & wkt.segments_meet(a, b)))
-        inside = F.exists(lines, lambda ln: point_in(ln[0].getField("x") - ox, ln[0].getField("y") - oy, pe))
-        return cross | inside
 
-    line_edges = S.edge_list(F.array(lines), ox, oy)
-    single_points = F.transform(
-        F.filter(lines, lambda ln: F.size(ln) == 1),
-        lambda ln: F.struct((ln[0].getField("x") - ox).alias("ax"), (ln[0].getField("y") - oy).alias("ay"),
-                            (ln[0].getField("x") - ox).alias("bx"), (ln[0].getField("y") - oy).alias("by")),
+def point_in(px: Column, py: Column, edges: Column) -> Column:
+    """Even-odd test of (px, py) against polygon edges (array of ax, ay, bx, by)."""
+    crossed = F.filter(
+        edges,
+        lambda e: ((e.getField("ay") > py) != (e.getField("by") > py))
+        & (px < e.getField("ax") + (py - e.getField("ay")) * (e.getField("bx") - e.getField("ax")) / (e.getField("by") - e.getField("ay"))),
     )
-    return let(S.edge_list(geom, ox, oy), lambda pe: let(F.concat(line_edges, single_points), lambda le: test(pe, le)))
+    return F.size(crossed) % 2 == 1
 
 
-def join_roads(pois: DataFrame, osm: O.OsmTables, segments: DataFrame, cell: float = CELL_DEG) -> DataFrame:
-    """(poi_id, osm_id, n_open, n_closed) of roads whose line meets the PoI."""
-    left = pois.select("poi_id", "geom", *S.bbox_columns("l_", F.col("geom")))
-    # spread: the exact line test is heavy per pair, and a small pair table
-    # would otherwise be packed into a few tasks
-    pairs = spread(S.grid_pairs(left, road_line_rows(osm), cell), "poi_id")
-    hits = pairs.where(lines_meet_polygon(F.col("geom"), F.col("lines"))).select("poi_id", F.col("r_osm_id").alias("osm_id")).distinct()
-    counts = segments.groupBy("osm_id").agg(
+def join_roads(pois: DataFrame, roads: RoadMap) -> DataFrame:
+    """(poi_id, osm_id, n_open, n_closed) of roads whose line meets the PoI: a
+    straight piece of it touches an edge of the PoI or begins inside."""
+    piece = F.col("piece")
+    touches = F.exists("l_edges", lambda e: wkt._boxes_meet(e, piece) & wkt.segments_meet(e, piece))
+    pairs = S.grid_pairs(S.outlined(pois, "l", "geom", "poi_id"), roads.lines)
+    hits = pairs.where(touches | point_in(piece["ax"], piece["ay"], F.col("l_edges")))
+    counts = roads.segments.groupBy("osm_id").agg(
         F.count_if(~F.col("is_closed")).cast("int").alias("n_open"),
         F.count_if("is_closed").cast("int").alias("n_closed"),
     )
-    return hits.join(counts, "osm_id", "left").select(
+    found = hits.select("poi_id", F.col("r_osm_id").alias("osm_id")).distinct()
+    return found.join(counts, "osm_id", "left").select(
         "poi_id", "osm_id", F.coalesce("n_open", F.lit(0)).alias("n_open"), F.coalesce("n_closed", F.lit(0)).alias("n_closed"),
     )
 
 
-def closed_road_relations(pois: DataFrame, segments: DataFrame, cell: float = CELL_DEG) -> DataFrame:
+def closed_road_relations(pois: DataFrame, roads: RoadMap) -> DataFrame:
     """Per PoI × closed road ring sharing a point: containment and shares.
 
     Columns: poi_id, osm_id, seg_no, road_contains, poi_contains,
     overlap_road, overlap_poi, touching_only, plus area_poi, area_road,
     inter_area, highway, access.
     """
-    # ring tests run once over spread partitions and are stored before the filter
-    rings = cut_lineage(O.closed_road_polygons(spread(segments, "osm_id"))).where(~F.col("self_crossing"))
-    right = rings.select(
-        F.col("osm_id").alias("r_osm_id"), F.col("seg_no").alias("r_seg_no"),
-        M.oriented(F.array(F.array(F.col("ring")))).alias("road_geom"),
-        "highway", "access",
-        F.col("min_lon").alias("r_minx"), F.col("min_lat").alias("r_miny"),
-        F.col("max_lon").alias("r_maxx"), F.col("max_lat").alias("r_maxy"),
-    )
-    left = pois.select("poi_id", "geom", *S.bbox_columns("l_", F.col("geom")))
-    pairs = S.grid_pairs(left, right, cell).select(
-        "poi_id", F.col("r_osm_id").alias("osm_id"), F.col("r_seg_no").alias("seg_no"), "geom", "road_geom", "highway", "access",
-    )
     keys = ["poi_id", "osm_id", "seg_no"]
-    m = S.overlap_measures(pairs, keys, "geom", "road_geom")
+    pairs = S.grid_pairs(S.outlined(pois, "l", "geom", "poi_id"), roads.closed)
+    m = S.edge_overlaps(pairs, [*keys, "highway", "access"])
     m = m.where((F.col("inter_area") > 0) | F.col("boundaries_meet"))
     a_p, a_r, inter = F.col("area_a"), F.col("area_b"), F.col("inter_area")
-    tags = pairs.select(*keys, "highway", "access")
-    return m.join(tags, keys).select(
+    return m.select(
         *keys,
         ((a_p > 0) & (F.abs(inter - a_p) <= CONTAIN_EPS * a_p)).alias("road_contains"),
         ((a_r > 0) & (F.abs(inter - a_r) <= CONTAIN_EPS * a_r)).alias("poi_contains"),
@@ -215,21 +195,11 @@ def closed_road_decision_counts(decisions: DataFrame, pois: DataFrame) -> DataFr
     )
 
 
-def _mercator_edges(lines_or_rings: Column) -> Column:
-    """All consecutive-vertex segments of an array of vertex lists, projected
-    to Web Mercator metres: array<struct<ax, ay, bx, by>>. A one-vertex list
-    gives one zero-length segment so a lone point still has a distance."""
-
-    def seg(r: Column, i: Column) -> Column:
-        ax, ay = M.mercator_xy(r[i].getField("x"), r[i].getField("y"))
-        bx, by = M.mercator_xy(r[i + 1].getField("x"), r[i + 1].getField("y"))
-        return F.struct(ax.alias("ax"), ay.alias("ay"), bx.alias("bx"), by.alias("by"))
-
-    def of(r: Column) -> Column:
-        one = F.when(F.size(r) == 1, F.array(r[0], r[0])).otherwise(r)
-        return F.transform(F.sequence(F.lit(0), F.greatest(F.size(one) - 2, F.lit(0))), lambda i: seg(one, i))
-
-    return F.flatten(F.transform(lines_or_rings, of))
+def _mercator(e: Column) -> Column:
+    """An edge or piece (ax, ay, bx, by) in Web Mercator metres."""
+    ax, ay = M.mercator_xy(e["ax"], e["ay"])
+    bx, by = M.mercator_xy(e["bx"], e["by"])
+    return F.struct(ax.alias("ax"), ay.alias("ay"), bx.alias("bx"), by.alias("by"))
 
 
 def _point_seg_d2(px: Column, py: Column, ax: Column, ay: Column, bx: Column, by: Column) -> Column:
@@ -240,37 +210,24 @@ def _point_seg_d2(px: Column, py: Column, ax: Column, ay: Column, bx: Column, by
     return (px - qx) * (px - qx) + (py - qy) * (py - qy)
 
 
-def roads_within(pois: DataFrame, osm: O.OsmTables, metres: float = 10.0, cell: float = CELL_DEG) -> DataFrame:
+def roads_within(pois: DataFrame, lines: DataFrame, metres: float = 10.0) -> DataFrame:
     """(poi_id, osm_id, distance_m) of roads within ``metres`` of each PoI,
     distances in Web Mercator metres between the filled polygon and the lines.
 
-    Candidates come from the grid join with the PoI boxes grown by the
-    largest number of degrees ``metres`` can span (a Mercator metre is at most
-    180 / (π R) degrees on either axis). Each candidate pair is then expanded
-    in place into (PoI edge, road segment) rows: the least segment distance,
-    0 where segments meet; a road whose first vertex lies inside the PoI is at
-    distance 0 too (parity of crossings of a ray from that vertex).
+    ``lines`` are the straight pieces of ``line_pieces``. Candidates come from
+    the grid join with the PoI boxes grown by the largest number of degrees
+    ``metres`` can span (a Mercator metre is at most 180 / (π R) degrees on
+    either axis). Each candidate is then expanded in place into the PoI's
+    edges: the least distance between edge and piece, 0 where they meet; a
+    piece that begins inside the PoI is at distance 0 too (parity of crossings
+    of a ray from there).
     """
     margin = metres / M.EARTH_RADIUS_M * 180.0 / math.pi * 1.000001
-    left = pois.select("poi_id", "geom", *S.bbox_columns("l_", F.col("geom")))
-    pairs = S.grid_pairs(left, road_line_rows(osm), cell, margin=margin)
-    v0x, v0y = M.mercator_xy(F.col("lines")[0][0].getField("x"), F.col("lines")[0][0].getField("y"))
-    staged = cut_lineage(pairs.select(
-        "poi_id", F.col("r_osm_id").alias("osm_id"), F.xxhash64("lines").alias("line_key"),
-        _mercator_edges(F.flatten(F.col("geom"))).alias("_pe"), _mercator_edges(F.col("lines")).alias("_le"),
-        v0x.alias("_vx"), v0y.alias("_vy"),
-    ))
-    key = ["poi_id", "osm_id", "line_key"]
-
-    # parity of crossings of the ray x -> +inf from the road's first vertex
-    pe = staged.select(*key, "_vx", "_vy", F.explode("_pe").alias("e"))
-    ax, ay, bx, by = (F.col(f"e.{k}") for k in ("ax", "ay", "bx", "by"))
-    crosses = ((ay > F.col("_vy")) != (by > F.col("_vy"))) & (
-        F.col("_vx") < ax + (F.col("_vy") - ay) * (bx - ax) / F.when(by != ay, by - ay))
-    inside = pe.groupBy(*key).agg((F.sum(F.coalesce(crosses, F.lit(False)).cast("int")) % 2 == 1).alias("inside"))
-
-    one = staged.select(*key, F.explode("_pe").alias("a"), "_le")
-    both = one.select(*key, "a", F.explode("_le").alias("b"))
+    left = S.outlined(pois, "l", "geom", "poi_id")
+    left = cut_lineage(left.withColumn("l_edges", F.transform("l_edges", _mercator)))
+    right = cut_lineage(lines.withColumn("piece", _mercator(F.col("piece"))))
+    pairs = S.grid_pairs(left, right, margin=margin).select(
+        "poi_id", F.col("r_osm_id").alias("osm_id"), "piece_no", F.explode("l_edges").alias("a"), F.col("piece").alias("b"))
     a = [F.col(f"a.{k}") for k in ("ax", "ay", "bx", "by")]
     b = [F.col(f"b.{k}") for k in ("ax", "ay", "bx", "by")]
     o1, o2 = wkt.orient(*a, b[0], b[1]), wkt.orient(*a, b[2], b[3])
@@ -280,10 +237,8 @@ def roads_within(pois: DataFrame, osm: O.OsmTables, metres: float = 10.0, cell:
         _point_seg_d2(a[0], a[1], *b), _point_seg_d2(a[2], a[3], *b),
         _point_seg_d2(b[0], b[1], *a), _point_seg_d2(b[2], b[3], *a),
     )
-    dist = both.groupBy(*key).agg(F.min(F.when(proper, F.lit(0.0)).otherwise(F.sqrt(d2))).alias("d"))
-    per_line = dist.join(inside, key, "left").select(
-        "poi_id", "osm_id", F.when(F.coalesce("inside", F.lit(False)), F.lit(0.0)).otherwise(F.col("d")).alias("d"))
-    return (
-        per_line.groupBy("poi_id", "osm_id").agg(F.min("d").alias("distance_m"))
-        .where(F.col("distance_m") <= F.lit(metres))
-    )
+    crossed = ((a[1] > b[1]) != (a[3] > b[1])) & (b[0] < a[0] + (b[1] - a[1]) * (a[2] - a[0]) / F.when(a[3] != a[1], a[3] - a[1]))
+    each = pairs.groupBy("poi_id", "osm_id", "piece_no").agg(
+        F.min(F.when(proper, F.lit(0.0)).otherwise(F.sqrt(d2))).alias("d"), (F.count_if(crossed) % 2 == 1).alias("inside"))
+    nearest = F.min(F.when(F.col("inside"), F.lit(0.0)).otherwise(F.col("d")))
+    return each.groupBy("poi_id", "osm_id").agg(nearest.alias("distance_m")).where(F.col("distance_m") <= F.lit(metres))

@@ -1,6 +1,6 @@
-"""Distributed spatial primitives: candidate pairs, overlap areas, contact.
+"""Distributed spatial primitives: candidate pairs and overlap areas.
 
-* ``grid_pairs``: theta spatial join as an equi-join on grid cells. Each side
+* ``grid_pairs``: theta spatial join as one equi-join on grid cells. Each side
   explodes its bounding box into the cells it covers; a pair is kept only in
   the one cell that holds the lower-left corner of the two boxes' common box,
   so no pair is produced twice and no ``distinct`` is needed.
@@ -12,11 +12,9 @@
   edge-pair rows also tell whether the two boundaries touch or cross. Each
   pair is exploded in place into its edge pairs and summed per pair, with
   map-side partial aggregation, so one row per pair is shuffled.
-* ``points_in_polygons``: ray-casting parity of test points, as a join.
-* ``segment_distances``: least distance between polylines and polygon edges.
 
-Candidate pairs come from equi-joins; measures then run row by row, so the
-work spreads over the cluster by pair and never gathers a table anywhere.
+Shapes are turned into edges once and stored (``outlined``); pairs only refer
+to them, so a building near many PoIs is not written once per pair.
 """
 
 from __future__ import annotations
@@ -24,10 +22,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from terrafoot.functions import measures as M
 from terrafoot.functions import wkt
-from terrafoot.functions.expr import let
 from terrafoot.session import cut_lineage
 
+# Grid cell of the spatial joins, in degrees (about 200 m: a few PoIs wide).
+CELL_DEG = 0.002
+
 # Relative tolerance below which an intersection area counts as zero.
 AREA_EPS = 1e-9
 
@@ -49,14 +50,21 @@ def _cells(df: DataFrame, prefix: str, cell: float) -> DataFrame:
     )
 
 
-def _n_cells(prefix: str, cell: float) -> Column:
-    """Number of grid cells the box with columns {prefix}minx... covers."""
-    nx = F.floor(F.col(f"{prefix}maxx") / cell) - F.floor(F.col(f"{prefix}minx") / cell) + 1
-    ny = F.floor(F.col(f"{prefix}maxy") / cell) - F.floor(F.col(f"{prefix}miny") / cell) + 1
-    return nx * ny
+def grid_pairs(left: DataFrame, right: DataFrame, cell: float = CELL_DEG, margin: float = 0.0) -> DataFrame:
+    """Pairs of rows whose bounding boxes meet (closed boxes).
 
+    ``left`` carries ``l_minx, l_miny, l_maxx, l_maxy``; ``right`` carries
+    ``r_...`` likewise. ``margin`` grows the left boxes first (a search
+    distance in the boxes' unit). Column names of the two sides must differ.
 
-def _cell_join(left: DataFrame, right: DataFrame, cell: float) -> DataFrame:
+    A box costs one row per cell it covers, so lines should come as single
+    segments: the box of a whole road covers far more cells than the road.
+    """
+    if margin:
+        left = left.withColumns({
+            "l_minx": F.col("l_minx") - margin, "l_miny": F.col("l_miny") - margin,
+            "l_maxx": F.col("l_maxx") + margin, "l_maxy": F.col("l_maxy") + margin,
+        })
     lc = _cells(left, "l_", cell)
     rc = _cells(right, "r_", cell).withColumnRenamed("_cx", "_rcx").withColumnRenamed("_cy", "_rcy")
     meet = (
@@ -71,148 +79,38 @@ def _cell_join(left: DataFrame, right: DataFrame, cell: float) -> DataFrame:
     return joined.where(meet & home).drop("_cx", "_cy", "_rcx", "_rcy")
 
 
-def grid_pairs(left: DataFrame, right: DataFrame, cell: float, margin: float = 0.0,
-               max_cells: int = 4096, coarse_factor: int = 64) -> DataFrame:
-    """Pairs of rows whose bounding boxes meet (closed boxes).
-
-    ``left`` carries ``l_minx, l_miny, l_maxx, l_maxy``; ``right`` carries
-    ``r_...`` likewise. ``margin`` grows the left boxes first (a search
-    distance in the boxes' unit). Column names of the two sides must differ.
-
-    A box covering more than ``max_cells`` cells (a very long road, a huge
-    outline) would explode into too many rows; pairs involving such a box are
-    found on a grid ``coarse_factor`` times coarser instead. The two sets are
-    disjoint (both boxes small, or at least one large), so every pair comes
-    out exactly once.
-    """
-    if margin:
-        left = left.select(
-            *[c for c in left.columns if c not in ("l_minx", "l_miny", "l_maxx", "l_maxy")],
-            (F.col("l_minx") - margin).alias("l_minx"), (F.col("l_miny") - margin).alias("l_miny"),
-            (F.col("l_maxx") + margin).alias("l_maxx"), (F.col("l_maxy") + margin).alias("l_maxy"),
-        )
-    l_small = _n_cells("l_", cell) <= max_cells
-    r_small = _n_cells("r_", cell) <= max_cells
-    coarse = cell * coarse_factor
-    fine = _cell_join(left.where(l_small), right.where(r_small), cell)
-    big_left = _cell_join(left.where(~l_small), right, coarse)
-    big_right = _cell_join(left.where(l_small), right.where(~r_small), coarse)
-    return fine.unionByName(big_left).unionByName(big_right)
-
-
-def edges(df: DataFrame, keys: list[str], geom: str, ox: Column, oy: Column, prefix: str) -> DataFrame:
-    """One row per ring edge of ``geom`` (a ``GEOM``), recentred on (ox, oy).
-
-    Columns: keys, {prefix}x1, y1, x2, y2 and the x-range {prefix}lo, hi.
-    """
-    rings = F.flatten(F.col(geom))
-    segs = F.flatten(
-        F.transform(
-            rings,
-            lambda r: F.transform(
-                F.sequence(F.lit(0), F.greatest(F.size(r) - 2, F.lit(0))),
-                lambda i: F.struct(
-                    (r[i].getField("x") - ox).alias("x1"), (r[i].getField("y") - oy).alias("y1"),
-                    (r[i + 1].getField("x") - ox).alias("x2"), (r[i + 1].getField("y") - oy).alias("y2"),
-                ),
-            ),
-        )
-    )
-    out = df.select(*keys, F.explode(segs).alias("_e"))
-    p = prefix
-    return out.select(
-        *keys,
-        F.col("_e.x1").alias(f"{p}x1"), F.col("_e.y1").alias(f"{p}y1"),
-        F.col("_e.x2").alias(f"{p}x2"), F.col("_e.y2").alias(f"{p}y2"),
-        F.least("_e.x1", "_e.x2").alias(f"{p}lo"), F.greatest("_e.x1", "_e.x2").alias(f"{p}hi"),
-    )
-
+def edge_list(rings: Column) -> Column:
+    """All consecutive-vertex edges of an array of vertex lists, as
+    array<struct<ax, ay, bx, by>>; lists of fewer than two vertices have none."""
 
-def edge_list(g: Column, ox: Column, oy: Column) -> Column:
-    """All ring edges of a ``GEOM`` as array<struct<ax, ay, bx, by>>,
-    recentred on (ox, oy)."""
-    return F.flatten(
-        F.transform(
-            F.flatten(g),
-            lambda r: F.transform(
-                F.sequence(F.lit(0), F.greatest(F.size(r) - 2, F.lit(0))),
-                lambda i: F.struct(
-                    (r[i].getField("x") - ox).alias("ax"), (r[i].getField("y") - oy).alias("ay"),
-                    (r[i + 1].getField("x") - ox).alias("bx"), (r[i + 1].getField("y") - oy).alias("by"),
-                ),
-            ),
-        )
-    )
+    def edges(r: Column) -> Column:
+        n = F.greatest(F.size(r) - 1, F.lit(0))
+        return F.zip_with(F.slice(r, 1, n), F.slice(r, 2, n), lambda a, b: F.struct(
+            a.getField("x").alias("ax"), a.getField("y").alias("ay"), b.getField("x").alias("bx"), b.getField("y").alias("by")))
 
+    return F.flatten(F.transform(rings, edges))
 
-def _y_at(e: Column, x: Column) -> Column:
-    x1, y1, x2, y2 = (e.getField(k) for k in ("ax", "ay", "bx", "by"))
-    return y1 + (x - x1) * (y2 - y1) / (x2 - x1)
 
+def outlined(df: DataFrame, name: str, geom: str, *columns: str | Column) -> DataFrame:
+    """``columns`` and what joins need of the oriented ``GEOM`` column ``geom``:
+    its edges and area as ``{name}_edges`` and ``{name}_area``, and its box
+    as ``{name}_minx`` ... Stored, so that every join reads them ready-made."""
+    g = F.col(geom)
+    return cut_lineage(df.select(
+        *columns, edge_list(F.flatten(g)).alias(f"{name}_edges"), M.geom_area(g).alias(f"{name}_area"), *bbox_columns(f"{name}_", g)))
 
-def _integral_term(a: Column, b: Column) -> Column:
-    """s_a s_b ∫ min(y_a, y_b) dx over the common x-range of edges a and b.
 
-    Intermediate values are bound in two ``let`` steps so each is computed once.
-    """
-    lo = F.greatest(F.least(a.getField("ax"), a.getField("bx")), F.least(b.getField("ax"), b.getField("bx")))
-    hi = F.least(F.greatest(a.getField("ax"), a.getField("bx")), F.greatest(b.getField("ax"), b.getField("bx")))
-
-    def with_range(r: Column) -> Column:
-        lo_, hi_ = r.getField("lo"), r.getField("hi")
-        d = F.struct(
-            (_y_at(a, lo_) - _y_at(b, lo_)).alias("dl"),
-            (_y_at(a, hi_) - _y_at(b, hi_)).alias("dr"),
-            (_y_at(a, lo_) + _y_at(a, hi_) + _y_at(b, lo_) + _y_at(b, hi_)).alias("ysum"),
-            (hi_ - lo_).alias("w"),
-        )
-
-        def finish(v: Column) -> Column:
-            dl, dr, w = v.getField("dl"), v.getField("dr"), v.getField("w")
-            abs_int = F.when(dl * dr >= 0, w * (F.abs(dl) + F.abs(dr)) / 2).otherwise(
-                w * (dl * dl + dr * dr) / (2 * (F.abs(dl) + F.abs(dr)))
-            )
-            sign = F.when((a.getField("ax") < a.getField("bx")) == (b.getField("ax") < b.getField("bx")), 1.0).otherwise(-1.0)
-            return sign * (w * v.getField("ysum") / 4 - abs_int / 2)
-
-        return F.when(hi_ > lo_, let(d, finish)).otherwise(F.lit(0.0))
-
-    return let(F.struct(lo.alias("lo"), hi.alias("hi")), with_range)
-
-
-def pair_overlap(ga: Column, gb: Column) -> Column:
-    """struct(raw, meet) for two oriented ``GEOM`` values on one row: ``raw``
-    = |Σ edge-pair integral| = area(A ∩ B); ``meet`` = some edge of A touches
-    some edge of B. Runs per row (no shuffle); recentred on A's first vertex."""
-    ox = ga[0][0][0].getField("x")
-    oy = ga[0][0][0].getField("y")
-    init = F.struct(F.lit(0.0).alias("s"), F.lit(False).alias("meet"))
-
-    def over(ea: Column, eb: Column) -> Column:
-        def inner(acc: Column, a: Column) -> Column:
-            return F.aggregate(
-                eb, acc,
-                lambda c, b: F.struct(
-                    (c.getField("s") + _integral_term(a, b)).alias("s"),
-                    (c.getField("meet") | (wkt._boxes_meet(a, b) & wkt.segments_meet(a, b))).alias("meet"),
-                ),
-            )
-
-        res = F.aggregate(ea, init, inner)
-        return F.struct(F.abs(res.getField("s")).alias("raw"), res.getField("meet").alias("meet"))
-
-    return let(edge_list(ga, ox, oy), lambda ea: let(edge_list(gb, ox, oy), lambda eb: over(ea, eb)))
-
-
-def _edge_pair_columns(a: str, b: str) -> tuple[Column, Column]:
+def _edge_pair_columns(a: str, b: str, oy: Column) -> tuple[Column, Column]:
     """(term, meet) for edge columns ``a`` and ``b`` (structs ax, ay, bx, by)
-    as plain arithmetic, so whole-stage code generation covers it.
+    as plain arithmetic, so whole-stage code generation covers it. Heights are
+    taken from ``oy``, near the shapes, which keeps the digits of small areas.
 
     term = s_a s_b ∫ min(y_a, y_b) dx over the common x-range; meet = the two
     closed segments share a point.
     """
     ax, ay, bx, by = (F.col(f"{a}.{k}") for k in ("ax", "ay", "bx", "by"))
     cx, cy, dx, dy = (F.col(f"{b}.{k}") for k in ("ax", "ay", "bx", "by"))
+    ay, by, cy, dy = ay - oy, by - oy, cy - oy, dy - oy
     lo = F.greatest(F.least(ax, bx), F.least(cx, dx))
     hi = F.least(F.greatest(ax, bx), F.greatest(cx, dx))
     w = hi - lo
@@ -243,35 +141,24 @@ def _edge_pair_columns(a: str, b: str) -> tuple[Column, Column]:
     return term, boxes & (proper | touch)
 
 
-def overlap_measures(pairs: DataFrame, keys: list[str], geom_a: str, geom_b: str) -> DataFrame:
-    """Per pair: area_a, area_b, inter_area (clamped to 0 below a relative
-    tolerance) and ``boundaries_meet`` (some edge of A touches some edge of B).
+def edge_overlaps(pairs: DataFrame, keys: list[str], a: str = "l", b: str = "r") -> DataFrame:
+    """Per pair of outlined shapes ``a`` and ``b``: area_a, area_b, inter_area
+    (clamped to 0 below a relative tolerance) and ``boundaries_meet`` (some edge
+    of A touches some edge of B).
 
-    ``geom_a`` and ``geom_b`` must be oriented ``GEOM`` columns (shells
-    counter-clockwise, holes clockwise) and ``keys`` must identify a pair.
-    Each pair row is expanded in place into its edge pairs (two narrow
+    ``keys`` must identify a pair; further columns named there are carried
+    along. Each pair row is expanded in place into its edge pairs (two narrow
     explodes, no shuffle); every edge pair is plain generated code; the sum
     per pair is aggregated map-side first, so only one row per pair crosses
     the shuffle. Work grows with Σ |edges A| · |edges B| over pairs.
     """
-    from terrafoot.functions import measures as M
-
-    ga, gb = F.col(geom_a), F.col(geom_b)
-    ox = ga[0][0][0].getField("x")
-    oy = ga[0][0][0].getField("y")
-    # Checkpointed: the shapes often come from higher-order expressions
-    # (parsing, rectangles, orientation) that the optimizer would otherwise
-    # inline into every exploded row; this way they are computed once.
-    staged = cut_lineage(pairs.select(
-        *keys,
-        M.geom_area(ga).alias("_area_a"), M.geom_area(gb).alias("_area_b"),
-        edge_list(ga, ox, oy).alias("_ea"), edge_list(gb, ox, oy).alias("_eb"),
-    ))
-    one = staged.select(*keys, "_area_a", "_area_b", F.explode_outer("_ea").alias("_a"), "_eb")
-    both = one.select(*keys, "_area_a", "_area_b", "_a", F.explode_outer("_eb").alias("_b"))
-    term, meet = _edge_pair_columns("_a", "_b")
+    kept = [*keys, f"{a}_area", f"{b}_area"]
+    origin = F.col(f"{a}_edges")[0]["ay"].alias("_oy")
+    one = pairs.select(*kept, origin, F.explode_outer(f"{a}_edges").alias("_a"), f"{b}_edges")
+    both = one.select(*kept, "_oy", "_a", F.explode_outer(f"{b}_edges").alias("_b"))
+    term, meet = _edge_pair_columns("_a", "_b", F.col("_oy"))
     summed = both.groupBy(*keys).agg(
-        F.max("_area_a").alias("area_a"), F.max("_area_b").alias("area_b"),
+        F.max(f"{a}_area").alias("area_a"), F.max(f"{b}_area").alias("area_b"),
         F.abs(F.coalesce(F.sum(term), F.lit(0.0))).alias("_raw"),
         F.coalesce(F.bool_or(meet), F.lit(False)).alias("boundaries_meet"),
     )
@@ -281,53 +168,11 @@ def overlap_measures(pairs: DataFrame, keys: list[str], geom_a: str, geom_b: str
     return summed.select(*keys, "area_a", "area_b", inter.alias("inter_area"), "boundaries_meet")
 
 
-def points_in_polygons(points: DataFrame, keys: list[str], px: str, py: str, polys: DataFrame, geom: str) -> DataFrame:
-    """Per key: whether point (px, py) lies inside the polygon (even-odd rule).
-
-    ``polys`` holds the same keys and an oriented ``GEOM`` column.
-    """
-    base = polys.join(points.select(*keys, px, py), keys)
-    e = edges(base.select(*keys, geom, px, py), keys + [px, py], geom, F.lit(0.0), F.lit(0.0), "e_")
-    crosses = (
-        ((F.col("e_y1") > F.col(py)) != (F.col("e_y2") > F.col(py)))
-        & (F.col(px) < F.col("e_x1") + (F.col(py) - F.col("e_y1")) * (F.col("e_x2") - F.col("e_x1")) / (F.col("e_y2") - F.col("e_y1")))
-    )
-    counted = e.groupBy(*keys).agg(F.sum(crosses.cast("int")).alias("_n"))
-    return points.select(*keys).join(counted, keys, "left").select(*keys, (F.coalesce("_n", F.lit(0)) % 2 == 1).alias("inside"))
-
-
-def _edge_struct(p: str) -> Column:
-    return F.struct(
-        F.col(f"{p}x1").alias("ax"), F.col(f"{p}y1").alias("ay"),
-        F.col(f"{p}x2").alias("bx"), F.col(f"{p}y2").alias("by"),
-    )
-
-
-def _point_segment_d2(px: Column, py: Column, p: str) -> Column:
-    x1, y1, x2, y2 = (F.col(f"{p}{k}") for k in ("x1", "y1", "x2", "y2"))
-    dx, dy = x2 - x1, y2 - y1
-    l2 = dx * dx + dy * dy
-    t = F.when(l2 > 0, F.least(F.lit(1.0), F.greatest(F.lit(0.0), ((px - x1) * dx + (py - y1) * dy) / l2))).otherwise(F.lit(0.0))
-    qx, qy = x1 + t * dx, y1 + t * dy
-    return (px - qx) * (px - qx) + (py - qy) * (py - qy)
-
-
-def segment_distances(a_edges: DataFrame, b_edges: DataFrame, keys: list[str], within: float | None = None) -> DataFrame:
-    """Per key: least distance between an edge of A (prefix a_) and an edge of
-    B (prefix b_); 0 when two edges meet. ``within`` prunes pairs whose
-    boxes lie farther apart than that distance."""
-    b = b_edges.withColumnsRenamed({k: f"_b_{k}" for k in keys})
-    cond = [F.col(k) == F.col(f"_b_{k}") for k in keys]
-    if within is not None:
-        cond += [
-            F.col("a_lo") - within <= F.col("b_hi"), F.col("b_lo") - within <= F.col("a_hi"),
-            F.least("a_y1", "a_y2") - within <= F.greatest("b_y1", "b_y2"),
-            F.least("b_y1", "b_y2") - within <= F.greatest("a_y1", "a_y2"),
-        ]
-    j = a_edges.join(b, cond)
-    d2 = F.least(
-        _point_segment_d2(F.col("a_x1"), F.col("a_y1"), "b_"), _point_segment_d2(F.col("a_x2"), F.col("a_y2"), "b_"),
-        _point_segment_d2(F.col("b_x1"), F.col("b_y1"), "a_"), _point_segment_d2(F.col("b_x2"), F.col("b_y2"), "a_"),
-    )
-    meet = wkt.segments_meet(_edge_struct("a_"), _edge_struct("b_"))
-    return j.groupBy(*keys).agg(F.min(F.when(meet, F.lit(0.0)).otherwise(F.sqrt(d2))).alias("distance"))
+def overlap_measures(pairs: DataFrame, keys: list[str], geom_a: str, geom_b: str) -> DataFrame:
+    """``edge_overlaps`` for rows that hold both shapes, as oriented ``GEOM``
+    columns (shells counter-clockwise, holes clockwise)."""
+    staged = cut_lineage(pairs.select(*keys, *[
+        c for name, g in (("l", F.col(geom_a)), ("r", F.col(geom_b)))
+        for c in (edge_list(F.flatten(g)).alias(f"{name}_edges"), M.geom_area(g).alias(f"{name}_area"))
+    ]))
+    return edge_overlaps(staged, keys)

@@ -7,7 +7,7 @@ wrote, read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrafoot.functions import measures as M
@@ -37,11 +37,6 @@ def _osm(spark: SparkSession, folder: str) -> O.OsmTables:
     return O.OsmTables(spark, folder)
 
 
-def _segments(osm: O.OsmTables) -> DataFrame:
-    """Road segments, assembled once and checkpointed for all later joins."""
-    return cut_lineage(O.road_segments(osm))
-
-
 # --- PoI input ----------------------------------------------------------------
 
 
@@ -223,172 +218,180 @@ def city_building_match_rate(spark: SparkSession, folder: str) -> DataFrame:
 # --- roads --------------------------------------------------------------------
 
 
+def _pois_and_roads(spark: SparkSession, folder: str) -> tuple[DataFrame, R.RoadMap]:
+    return pois(spark, folder), R.road_map(_osm(spark, folder))
+
+
 def join_roads(spark: SparkSession, folder: str) -> DataFrame:
-    osm = _osm(spark, folder)
-    return R.join_roads(pois(spark, folder), osm, _segments(osm))
+    return R.join_roads(*_pois_and_roads(spark, folder))
 
 
 def closed_road_relations(spark: SparkSession, folder: str) -> DataFrame:
-    osm = _osm(spark, folder)
-    rel = R.closed_road_relations(pois(spark, folder), _segments(osm))
+    rel = R.closed_road_relations(*_pois_and_roads(spark, folder))
     return rel.select("poi_id", "osm_id", "seg_no", "road_contains", "poi_contains", "overlap_road", "overlap_poi", "touching_only")
 
 
 def closed_road_decisions(spark: SparkSession, folder: str) -> DataFrame:
-    osm = _osm(spark, folder)
-    return R.closed_road_decisions(R.closed_road_relations(pois(spark, folder), _segments(osm)))
+    return R.closed_road_decisions(R.closed_road_relations(*_pois_and_roads(spark, folder)))
 
 
 def closed_road_decision_counts(spark: SparkSession, folder: str) -> DataFrame:
-    osm = _osm(spark, folder)
-    p = pois(spark, folder)
-    return R.closed_road_decision_counts(R.closed_road_decisions(R.closed_road_relations(p, _segments(osm))), p)
+    p, roads = _pois_and_roads(spark, folder)
+    return R.closed_road_decision_counts(R.closed_road_decisions(R.closed_road_relations(p, roads)), p)
 
 
 def open_road_decisions(spark: SparkSession, folder: str) -> DataFrame:
-    osm = _osm(spark, folder)
-    p = pois(spark, folder)
-    segs = _segments(osm)
-    return R.open_road_decisions(p, R.join_roads(p, osm, segs), segs).drop("verts")
+    p, roads = _pois_and_roads(spark, folder)
+    return R.open_road_decisions(p, R.join_roads(p, roads), roads.segments).drop("verts")
 
 
 def road_candidates_per_poi(spark: SparkSession, folder: str) -> DataFrame:
-    osm = _osm(spark, folder)
-    p = pois(spark, folder)
-    segs = _segments(osm)
-    roads = R.join_roads(p, osm, segs)
-    rel = R.closed_road_relations(p, segs)
-    return R.road_candidates_per_poi(p, roads, R.open_road_decisions(p, roads, segs), rel, R.closed_road_decisions(rel))
+    p, roads = _pois_and_roads(spark, folder)
+    met, rel = cut_lineage(R.join_roads(p, roads)), cut_lineage(R.closed_road_relations(p, roads))
+    return R.road_candidates_per_poi(p, met, R.open_road_decisions(p, met, roads.segments), rel, R.closed_road_decisions(rel))
 
 
 # --- overlays, folds and the footprint ---------------------------------------------
 
 
-def _closed_pairs(spark: SparkSession, folder: str):
-    osm = _osm(spark, folder)
-    p = pois(spark, folder)
-    segs = _segments(osm)
-    rel = R.closed_road_relations(p, segs)
-    return p, segs, Ov.poi_road_overlays(rel, p, O.closed_road_polygons(segs))
+def _closed_pairs(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    p, roads = _pois_and_roads(spark, folder)
+    return Ov.poi_road_overlays(R.closed_road_relations(p, roads), p, roads.closed, kind)
 
 
 def geom_intersection(spark: SparkSession, folder: str) -> DataFrame:
-    _, _, o = _closed_pairs(spark, folder)
-    return o.select("poi_id", "osm_id", "seg_no", "inter_area", F.col("inter_parts").alias("n_parts"))
+    return _closed_pairs(spark, folder, "and").select("poi_id", "osm_id", "seg_no", F.col("area").alias("inter_area"), "n_parts")
 
 
 def geom_difference(spark: SparkSession, folder: str) -> DataFrame:
-    _, _, o = _closed_pairs(spark, folder)
-    return o.select("poi_id", "osm_id", "seg_no", "diff_area", F.col("diff_parts").alias("n_parts"), F.col("diff_largest").alias("largest_part_area"))
+    return _closed_pairs(spark, folder, "sub").select("poi_id", "osm_id", "seg_no", F.col("area").alias("diff_area"), "n_parts", "largest_part_area")
 
 
 def geom_union(spark: SparkSession, folder: str) -> DataFrame:
-    _, _, o = _closed_pairs(spark, folder)
-    return o.select("poi_id", "osm_id", "seg_no", "union_area", F.col("union_parts").alias("n_parts"), F.col("union_holes").alias("n_holes"))
+    return _closed_pairs(spark, folder, "or").select("poi_id", "osm_id", "seg_no", F.col("area").alias("union_area"), "n_parts", "n_holes")
 
 
 def split_by_line(spark: SparkSession, folder: str) -> DataFrame:
-    osm = _osm(spark, folder)
-    p = pois(spark, folder)
-    segs = _segments(osm)
-    cut = R.open_road_decisions(p, R.join_roads(p, osm, segs), segs).where("cuts")
+    p, roads = _pois_and_roads(spark, folder)
+    cut = R.open_road_decisions(p, R.join_roads(p, roads), roads.segments).where("cuts")
     return Ov.split_measures(cut, p)
 
 
-def union_footprint(spark: SparkSession, folder: str) -> DataFrame:
+def _published(result: DataFrame, anomalies: DataFrame, path: str) -> DataFrame:
+    """``result`` written to ``path`` beside the PoIs set aside, and read back."""
+    result.write.parquet(f"{path}/result")
+    anomalies.write.parquet(f"{path}/anomalies")
+    return result.sparkSession.read.parquet(f"{path}/result")
+
+
+def union_footprint(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """PoIs merged with their buildings. Written to ``target`` with the PoIs whose
+    union has several parts, which have no areas."""
     osm = _osm(spark, folder)
     p = pois(spark, folder)
     rings = cut_lineage(O.building_rings(osm))
     chosen = B.selected_rings(B.polygon_overlap(p, osm, rings), rings)
-    return Ov.union_footprints(p, chosen).select("poi_id", "n_parts", "footprint_area", "hole_area_dropped")
+    u = cut_lineage(Ov.union_footprints(p, chosen))
+    out = u.select("poi_id", "n_parts", "footprint_area", "hole_area_dropped")
+    return _published(out, FP.set_aside(p, u), target or job_dir(spark, "union_footprint"))
 
 
 def poi_buffer(spark: SparkSession, folder: str, metres: float = 10.0) -> DataFrame:
-    return Ov.buffers(pois(spark, folder), metres).select("poi_id", "area_m", "buffer_area_m", "n_parts")
+    return Ov.buffers(pois(spark, folder).withColumn("metres", F.lit(metres))).select("poi_id", "area_m", "buffer_area_m", "n_parts")
 
 
 def prune_polygon_via_highway(spark: SparkSession, folder: str) -> DataFrame:
-    osm = _osm(spark, folder)
-    start = FP.from_pois(pois(spark, folder).where(F.col("n_parts") == 1))
-    out = FP.prune_stage(start, osm, _segments(osm))
+    p, roads = _pois_and_roads(spark, folder)
+    out = FP.prune_stage(FP.from_pois(p.where(F.col("n_parts") == 1)), roads)
     return out.select("poi_id", "area_before", "area_after", F.col("n_steps").alias("n_cutters"), "corrected")
 
 
 def correct_polygon_via_highway(spark: SparkSession, folder: str) -> DataFrame:
-    osm = _osm(spark, folder)
-    out = FP.correct_stage(FP.from_pois(pois(spark, folder)), _segments(osm))
-    return out.select("poi_id", "area_after", "n_parts", "n_applied", "corrected")
+    p, roads = _pois_and_roads(spark, folder)
+    return FP.correct_stage(FP.from_pois(p), roads).select("poi_id", "area_after", "n_parts", "n_applied", "corrected")
 
 
 def get_road_correction(spark: SparkSession, folder: str, metres: float = 10.0, ignore_buffer: bool = True) -> DataFrame:
-    """Road correction of every single-part PoI with a ``metres`` buffer."""
-    osm = _osm(spark, folder)
-    start = FP.from_pois(pois(spark, folder).where(F.col("n_parts") == 1))
-    out = FP.road_correction(start, metres, ignore_buffer, osm, _segments(osm))
-    after = FP.state_of(out)
+    """Road correction of every PoI with a ``metres`` buffer."""
+    p, roads = _pois_and_roads(spark, folder)
+    start = FP.from_pois(p)
+    after = FP.state_of(FP.road_correction(start.withColumn("metres", F.lit(metres)), ignore_buffer, roads))
     return start.select("poi_id", F.col("area").alias("area_before")).join(
         after.select("poi_id", F.col("area").alias("area_after"), "n_parts", F.col("wkt").alias("corrected_wkt")), "poi_id", "left")
 
 
-def footprint_building_stage(spark: SparkSession, folder: str) -> DataFrame:
+def footprint_building_stage(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Single-part PoIs cut by roads and merged with their buildings. Written to
+    ``target`` with the PoIs whose union has several parts."""
+    p = pois(spark, folder)
     osm = _osm(spark, folder)
-    out = FP.building_stage(pois(spark, folder), osm, _segments(osm))
-    return out.drop("exterior_wkt")
+    out = FP.building_stage(p, osm, R.road_map(osm))
+    return _published(out.drop("exterior_wkt"), FP.set_aside(p, out), target or job_dir(spark, "building_stage"))
 
 
-def _footprint_job(spark: SparkSession, folder: str, city: int | None) -> DataFrame:
-    osm = _osm(spark, folder)
-    p = P.filter_city(pois(spark, folder), city)
-    result = FP.footprints(p, osm).join(
-        p.select("poi_id", "ngram", wkt.to_wkt(F.col("parts")).alias("input_polygon")), "poi_id")
-    out = result.select("poi_id", "input_polygon", "ngram", "osm_polygon", "osm_way")
-    path = f"{job_dir(spark, 'footprints')}/osm_polygons_csv"
-    out.write.mode("overwrite").options(**P.CSV_OPTIONS).csv(path)
-    return spark.read.schema(out.schema).options(**P.CSV_OPTIONS).csv(path)
+def footprints_of(p: DataFrame, osm: O.OsmTables, target: str) -> DataFrame:
+    """Derive the footprint of every PoI of ``p`` and write them to ``target``: a
+    CSV folder ``osm_polygons_csv``, and ``anomalies`` with the PoIs that have none."""
+    found, anomalies = FP.footprints(p, osm)
+    out = p.select("poi_id", wkt.to_wkt(F.col("parts")).alias("input_polygon"), "ngram").join(found, "poi_id")
+    out = out.select("poi_id", "input_polygon", "ngram", "osm_polygon", "osm_way")
+    path = f"{target}/osm_polygons_csv"
+    out.write.options(**P.CSV_OPTIONS).csv(path)
+    anomalies.write.parquet(f"{target}/anomalies")
+    return p.sparkSession.read.schema(out.schema).options(**P.CSV_OPTIONS).csv(path)
 
 
-def poi_footprint(spark: SparkSession, folder: str) -> DataFrame:
+def poi_footprint(spark: SparkSession, folder: str, city: int | None = None) -> DataFrame:
     """Whole job: corrected footprint per PoI, written as a CSV folder."""
-    return _footprint_job(spark, folder, None)
+    return footprints_of(P.filter_city(pois(spark, folder), city), _osm(spark, folder), job_dir(spark, "footprints"))
 
 
 def poi_footprint_city(spark: SparkSession, folder: str, city: int = 7) -> DataFrame:
-    return _footprint_job(spark, folder, city)
+    return poi_footprint(spark, folder, city)
+
+
+def _shared(m: DataFrame) -> Column:
+    """Intersection over union of the pairs of ``overlap_measures``."""
+    both = F.col("area_a") + F.col("area_b") - F.col("inter_area")
+    return F.when(both > 0, F.col("inter_area") / both)
 
 
 def footprint_vs_updated(spark: SparkSession, folder: str) -> DataFrame:
-    """Footprint against the hand-corrected polygon: shared area and IoU."""
-    osm = _osm(spark, folder)
-    upd = cut_lineage(P.updated_polygons(_raw(spark, folder)).where("valid").select("poi_id", "ugeom"))
+    """Footprint and rough polygon against the hand-corrected one: shared area and IoU."""
+    upd = cut_lineage(P.updated_polygons(_raw(spark, folder)).where("valid AND geometry_valid").select("poi_id", "ugeom", "ggeom", "area"))
     # A footprint depends only on its own PoI and the map, so only PoIs with
     # a usable hand-corrected polygon need one.
     p = pois(spark, folder).join(upd.select("poi_id"), "poi_id", "left_semi")
-    fp = FP.footprints(p, osm).where(F.col("osm_polygon").isNotNull())
-    fgeom = fp.select("poi_id", M.oriented(wkt.parse_parts(F.col("osm_polygon"))).alias("fgeom"))
+    found, _ = FP.footprints(p, _osm(spark, folder))
+    fgeom = found.where(F.col("osm_polygon").isNotNull()).select("poi_id", M.oriented(wkt.parse_parts(F.col("osm_polygon"))).alias("fgeom"))
     m = S.overlap_measures(fgeom.join(upd, "poi_id"), ["poi_id"], "fgeom", "ugeom")
-    a, b, i = F.col("area_a"), F.col("area_b"), F.col("inter_area")
-    return m.select(
-        "poi_id", a.alias("footprint_area"), b.alias("updated_area"), i.alias("inter_area"),
-        F.when(a + b - i > 0, i / (a + b - i)).alias("iou"),
+    rough = S.overlap_measures(upd, ["poi_id"], "ggeom", "ugeom")
+    out = (
+        upd.select("poi_id", F.col("area").alias("updated_area"))
+        .join(m.select("poi_id", F.col("area_a").alias("footprint_area"), "inter_area", _shared(m).alias("iou")), "poi_id", "left")
+        .join(rough.select("poi_id", _shared(rough).alias("iou_input")), "poi_id")
     )
+    return out.withColumn("improved", F.col("iou") > F.col("iou_input"))
 
 
 # --- incremental loads ----------------------------------------------------------
 
 
-def poi_latest_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily batches upserted one batch_date at a time into a poi_id-keyed table."""
+def poi_latest_upsert(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Daily batches upserted one batch_date at a time into a poi_id-keyed table.
+    A run on the ``target`` of an earlier one skips the batches it finished."""
     from terrafoot.plans import upserts as U
 
-    target = job_dir(spark, "poi_latest")
+    target = target or job_dir(spark, "poi_latest")
     return U.read_table(spark, U.upsert_batches(spark, _raw(spark, folder), target))
 
 
-def poi_stream_latest(spark: SparkSession, folder: str) -> DataFrame:
-    """The PoI table read as a stream; newest version per poi_id."""
+def poi_stream_latest(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The PoI table read as a stream; newest version per poi_id. A run on the
+    ``target`` of an earlier one reads only files that are new since."""
     from terrafoot.streaming import latest as L
 
-    base = job_dir(spark, "poi_stream")
+    base = target or job_dir(spark, "poi_stream")
     # A glob, so the table may be one file or a folder of part files.
     source = f"{folder.rstrip('/')}/poi_polygons.parquet*"
     path = L.run(spark, source, f"{base}/table", f"{base}/checkpoint")
@@ -400,7 +403,7 @@ def poi_stream_latest(spark: SparkSession, folder: str) -> DataFrame:
 
 def roads_within_buffer(spark: SparkSession, folder: str, metres: float = 10.0) -> DataFrame:
     """Roads within ``metres`` (Web Mercator) of each valid PoI."""
-    return R.roads_within(pois(spark, folder), _osm(spark, folder), metres)
+    return R.roads_within(pois(spark, folder), R.line_pieces(_osm(spark, folder)), metres)
 
 
 def _outline_points(spark: SparkSession, folder: str) -> DataFrame:

@@ -97,13 +97,10 @@ def node_degrees(nodes: DataFrame) -> DataFrame:
 
 # --- load report ------------------------------------------------------------
 
-_LINE_RE = r"(?i)^\s*(?:MULTI)?LINESTRING\s*\(.*\)\s*$"
-
-
 def usable_rows(osm: OsmTables) -> dict[str, tuple[DataFrame, Column]]:
     """Per table: (frame, usable flag) with the tests of the load report."""
     polygon_ok = F.col("way").isNotNull() & wkt.syntax_ok(wkt.trimmed(F.col("way")))
-    line_ok = F.col("way").isNotNull() & F.col("way").rlike(_LINE_RE)
+    line_ok = F.col("way").isNotNull() & wkt.trimmed(F.col("way")).rlike(wkt.LINES_RE)
     return {
         "osm_nodes": (osm.nodes, F.lit(True)),
         "osm_ways": (osm.ways, F.size("nodes") >= 2),

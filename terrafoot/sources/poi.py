@@ -80,26 +80,27 @@ def checked_latest(raw: DataFrame) -> DataFrame:
     return with_geometry(latest_versions(raw))
 
 
-def valid_pois(raw: DataFrame) -> DataFrame:
-    """Latest versions whose geometry is valid, with parsed and oriented shapes.
+def usable(checked: DataFrame) -> DataFrame:
+    """Rows of ``with_geometry`` whose polygon is valid, with parsed and oriented shapes.
 
     Columns: the stored columns, ``parts`` (as stored), ``geom`` (shells
     counter-clockwise, holes clockwise), n_parts, n_rings, n_vertices, area,
     has_update.
     """
-    checked = checked_latest(raw)
-    return (
-        checked.where(F.col("reason").isNull())
-        .select(
-            *POI_COLUMNS,
-            "parts",
-            M.oriented(F.col("parts")).alias("geom"),
-            *shape_columns(F.col("parts")),
-            has_text(F.col("updated_polygon")).alias("has_update"),
-        )
+    return checked.where(F.col("reason").isNull()).select(
+        *POI_COLUMNS,
+        "parts",
+        M.oriented(F.col("parts")).alias("geom"),
+        *shape_columns(F.col("parts")),
+        has_text(F.col("updated_polygon")).alias("has_update"),
     )
 
 
+def valid_pois(raw: DataFrame) -> DataFrame:
+    """Latest versions whose geometry is valid (see ``usable``)."""
+    return usable(checked_latest(raw))
+
+
 def quarantine(raw: DataFrame) -> DataFrame:
     """Latest versions that fail validation: poi_id, reason, received_at."""
     return checked_latest(raw).where(F.col("reason").isNotNull()).select("poi_id", "reason", "received_at")
@@ -123,18 +124,22 @@ def write_poi_tables(raw: DataFrame, out_dir: str) -> tuple[str, str]:
     checked.write.mode("overwrite").parquet(checked_path)
     spark = raw.sparkSession
     back = spark.read.parquet(checked_path)
-    (
-        back.where(F.col("reason").isNull())
-        .select(
-            *POI_COLUMNS, "parts", M.oriented(F.col("parts")).alias("geom"),
-            *shape_columns(F.col("parts")), has_text(F.col("updated_polygon")).alias("has_update"),
-        )
-        .write.mode("overwrite").parquet(valid_path)
-    )
+    usable(back).write.mode("overwrite").parquet(valid_path)
     back.where(F.col("reason").isNotNull()).select("poi_id", "reason", "received_at").write.mode("overwrite").parquet(quarantine_path)
     return valid_path, quarantine_path
 
 
+def plain_numbers(text: Column) -> Column:
+    """The text with every coordinate written np.float64(NUMBER) as NUMBER."""
+    return F.regexp_replace(text, rf"np\.float64\(\s*+({wkt.NUMBER})\s*+\)", "$1")
+
+
+def with_updated(df: DataFrame) -> DataFrame:
+    """Add ``uparts`` and ``ureason`` of the hand-corrected polygon, whose
+    coordinates may be written either way."""
+    return with_geometry(df.withColumn("updated_polygon", plain_numbers(F.col("updated_polygon"))), "updated_polygon", "u")
+
+
 def updated_polygons(raw: DataFrame) -> DataFrame:
     """Hand-corrected polygons of the latest versions that carry one.
 
@@ -142,7 +147,7 @@ def updated_polygons(raw: DataFrame) -> DataFrame:
     geometry_valid, and ``uparts``/``ugeom`` for valid ones.
     """
     latest = latest_versions(raw).where(has_text(F.col("updated_polygon")))
-    checked = with_geometry(with_geometry(latest, "updated_polygon", "u"), "geometry", "g")
+    checked = with_geometry(with_updated(latest), "geometry", "g")
     ok = F.col("ureason").isNull()
     return checked.select(
         "poi_id",
@@ -157,6 +162,22 @@ def updated_polygons(raw: DataFrame) -> DataFrame:
     )
 
 
+def repaired(raw: DataFrame) -> DataFrame:
+    """Quarantined PoIs after the repairs that need no guess: coordinates written
+    np.float64(NUMBER) become numbers, and open rings are closed.
+
+    Columns: the stored columns, reason (before), remaining_reason (NULL when
+    the polygon is valid now), and its ``parts``.
+    """
+    failed = checked_latest(raw).where(F.col("reason").isNotNull()).drop("parts")
+    text, parts = wkt.parse_columns(plain_numbers(F.col("geometry")))
+    read = failed.withColumns({"_text": text, "_parts": parts})
+    closed = F.transform("_parts", lambda p: F.transform(p, lambda r: F.when(wkt.ring_closed(r), r).otherwise(F.concat(r, F.array(r[0])))))
+    read = read.withColumn("parts", closed)
+    reason = wkt.reason_of(F.col("geometry"), F.col("_text"), F.col("parts"))
+    return read.withColumn("remaining_reason", reason).drop("_text", "_parts")
+
+
 # Labels keep their blanks, tabs and line breaks: nothing is trimmed either way.
 CSV_OPTIONS = {
     "header": True, "quote": '"', "escape": '"', "multiLine": True,
@@ -177,6 +198,26 @@ def export_input_csv(pois: DataFrame, path: str) -> DataFrame:
     return pois.sparkSession.read.schema(schema).options(**CSV_OPTIONS).csv(path)
 
 
+def read_input_csv(
+    spark: SparkSession, path: str, polygon: str = "geometry", updated: str = "Updated Polygon", label: str = "ngram", city: int | None = None
+) -> DataFrame:
+    """PoI rows of a CSV file with a header, in the form of the raw table.
+
+    ``polygon``, ``updated`` and ``label`` name its columns; poi_id and city_id
+    go by these names. Columns may stand in any order, others are ignored, every
+    character is kept, and an empty field is NULL. ``with_geometry`` tells which
+    polygons are usable.
+    """
+    names = spark.read.options(**CSV_OPTIONS).csv(path).columns
+    rows = spark.read.schema(T.StructType([T.StructField(n, T.StringType()) for n in names])).options(**CSV_OPTIONS).csv(path)
+    source = {"poi_id": "poi_id", "geometry": polygon, "updated_polygon": updated, "ngram": label, "city_id": "city_id"}
+    columns = [
+        (F.nullif(F.col(f"`{source[f.name]}`"), F.lit("")) if source.get(f.name) in names else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in POI_SCHEMA.fields
+    ]
+    return filter_city(rows.select(*columns), city)
+
+
 def filter_city(pois: DataFrame, city: int | None) -> DataFrame:
     """PoIs of one city; ``None`` keeps every city, NULL city_id included."""
     return pois if city is None else pois.where(F.col("city_id") == F.lit(city))
