@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from terrafoot.llm.components import connected_components
+from terrafoot.operators.components import connected_components
 from terrafoot.session import cut_lineage
 
 BITS = 64

@@ -5,7 +5,7 @@ import random
 import pytest
 import xxhash
 
-from terrafoot.llm.components import connected_components
+from terrafoot.operators.components import connected_components
 from terrafoot.llm.simhash import fingerprint_links, near_duplicates, simhash
 
 
