@@ -195,14 +195,14 @@ def closed_road_decision_counts(decisions: DataFrame, pois: DataFrame) -> DataFr
     )
 
 
-def _mercator(e: Column) -> Column:
+def mercator_edge(e: Column) -> Column:
     """An edge or piece (ax, ay, bx, by) in Web Mercator metres."""
     ax, ay = M.mercator_xy(e["ax"], e["ay"])
     bx, by = M.mercator_xy(e["bx"], e["by"])
     return F.struct(ax.alias("ax"), ay.alias("ay"), bx.alias("bx"), by.alias("by"))
 
 
-def _point_seg_d2(px: Column, py: Column, ax: Column, ay: Column, bx: Column, by: Column) -> Column:
+def point_segment_d2(px: Column, py: Column, ax: Column, ay: Column, bx: Column, by: Column) -> Column:
     dx, dy = bx - ax, by - ay
     l2 = dx * dx + dy * dy
     t = F.when(l2 > 0, F.least(F.lit(1.0), F.greatest(F.lit(0.0), ((px - ax) * dx + (py - ay) * dy) / F.when(l2 > 0, l2)))).otherwise(F.lit(0.0))
@@ -224,8 +224,8 @@ def roads_within(pois: DataFrame, lines: DataFrame, metres: float = 10.0) -> Dat
     """
     margin = metres / M.EARTH_RADIUS_M * 180.0 / math.pi * 1.000001
     left = S.outlined(pois, "l", "geom", "poi_id")
-    left = cut_lineage(left.withColumn("l_edges", F.transform("l_edges", _mercator)))
-    right = cut_lineage(lines.withColumn("piece", _mercator(F.col("piece"))))
+    left = cut_lineage(left.withColumn("l_edges", F.transform("l_edges", mercator_edge)))
+    right = cut_lineage(lines.withColumn("piece", mercator_edge(F.col("piece"))))
     pairs = S.grid_pairs(left, right, margin=margin).select(
         "poi_id", F.col("r_osm_id").alias("osm_id"), "piece_no", F.explode("l_edges").alias("a"), F.col("piece").alias("b"))
     a = [F.col(f"a.{k}") for k in ("ax", "ay", "bx", "by")]
@@ -234,8 +234,8 @@ def roads_within(pois: DataFrame, lines: DataFrame, metres: float = 10.0) -> Dat
     o3, o4 = wkt.orient(*b, a[0], a[1]), wkt.orient(*b, a[2], a[3])
     proper = (((o1 > 0) & (o2 < 0)) | ((o1 < 0) & (o2 > 0))) & (((o3 > 0) & (o4 < 0)) | ((o3 < 0) & (o4 > 0)))
     d2 = F.least(
-        _point_seg_d2(a[0], a[1], *b), _point_seg_d2(a[2], a[3], *b),
-        _point_seg_d2(b[0], b[1], *a), _point_seg_d2(b[2], b[3], *a),
+        point_segment_d2(a[0], a[1], *b), point_segment_d2(a[2], a[3], *b),
+        point_segment_d2(b[0], b[1], *a), point_segment_d2(b[2], b[3], *a),
     )
     crossed = ((a[1] > b[1]) != (a[3] > b[1])) & (b[0] < a[0] + (b[1] - a[1]) * (a[2] - a[0]) / F.when(a[3] != a[1], a[3] - a[1]))
     each = pairs.groupBy("poi_id", "osm_id", "piece_no").agg(

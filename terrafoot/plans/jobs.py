@@ -14,6 +14,7 @@ from terrafoot.functions import measures as M
 from terrafoot.functions import wkt
 from terrafoot.operators import buildings as B
 from terrafoot.operators import overlay as Ov
+from terrafoot.operators import places as Pl
 from terrafoot.operators import roads as R
 from terrafoot.operators import spatial as S
 from terrafoot.plans import footprint as FP
@@ -51,6 +52,30 @@ def poi_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return P.quarantine(_raw(spark, folder))
 
 
+def repair_quarantined_pois(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Quarantined PoIs after repairs that need no guess. Written to ``target``: the
+    repaired ones as ``pois_csv``, the input form of the footprint job, and
+    ``quarantine`` with what is still wrong with the others."""
+    target = target or job_dir(spark, "repaired")
+    tried = cut_lineage(P.repaired(_raw(spark, folder)))
+    good = F.col("remaining_reason").isNull()
+    P.write_input_csv(tried.where(good), f"{target}/pois_csv")
+    tried.where(~good).select("poi_id", F.col("remaining_reason").alias("reason"), "received_at").write.parquet(f"{target}/quarantine")
+    shape = [F.when(good, c).alias(n) for c, n in zip(P.shape_columns(F.col("parts")), ("n_parts", "n_rings", "n_vertices", "area"))]
+    return tried.select("poi_id", "reason", good.alias("repaired"), "remaining_reason", *shape)
+
+
+def read_input_csv(spark: SparkSession, path: str, target: str | None = None, **columns: str | int | None) -> DataFrame:
+    """PoIs of a CSV file with named columns (see ``poi.read_input_csv``) whose polygon
+    is valid; the others go to ``quarantine`` below ``target``, with the reason.
+    ``poi_id`` to ``area`` and the shapes feed the footprint job in place of the table."""
+    checked = cut_lineage(P.with_updated(P.with_geometry(P.read_input_csv(spark, path, **columns))))
+    unusable = checked.where(F.col("reason").isNotNull()).select("poi_id", "reason")
+    unusable.write.parquet(f"{target or job_dir(spark, 'input_csv')}/quarantine")
+    updated = F.when(P.has_text(F.col("updated_polygon")) & F.col("ureason").isNull(), M.geom_area(F.col("uparts")))
+    return P.usable(checked, updated.alias("updated_area"))
+
+
 def read_updated_polygons(spark: SparkSession, folder: str) -> DataFrame:
     return P.updated_polygons(_raw(spark, folder)).select(
         "poi_id", "valid", "n_parts", "n_vertices", "area", "geometry_valid")
@@ -215,6 +240,18 @@ def city_building_match_rate(spark: SparkSession, folder: str) -> DataFrame:
     return B.city_building_match_rate(B.select_buildings(p, B.polygon_overlap(p, _osm(spark, folder))), p)
 
 
+def poi_complexes(spark: SparkSession, folder: str) -> DataFrame:
+    """PoIs that share buildings, grouped into one place each."""
+    p = pois(spark, folder)
+    overlaps = B.polygon_overlap(p, _osm(spark, folder))
+    return Pl.complexes(p, overlaps.where(F.col("overlap") > B.OVERLAP_THRESHOLD))
+
+
+def locate_points(spark: SparkSession, folder: str, metres: float = 10.0) -> DataFrame:
+    """The PoI that every map node lies in, or within ``metres`` of."""
+    return Pl.locate(O.node_degrees(_osm(spark, folder).nodes), pois(spark, folder), metres)
+
+
 # --- roads --------------------------------------------------------------------
 
 

@@ -80,7 +80,7 @@ def checked_latest(raw: DataFrame) -> DataFrame:
     return with_geometry(latest_versions(raw))
 
 
-def usable(checked: DataFrame) -> DataFrame:
+def usable(checked: DataFrame, *more: Column) -> DataFrame:
     """Rows of ``with_geometry`` whose polygon is valid, with parsed and oriented shapes.
 
     Columns: the stored columns, ``parts`` (as stored), ``geom`` (shells
@@ -93,6 +93,7 @@ def usable(checked: DataFrame) -> DataFrame:
         M.oriented(F.col("parts")).alias("geom"),
         *shape_columns(F.col("parts")),
         has_text(F.col("updated_polygon")).alias("has_update"),
+        *more,
     )
 
 
@@ -185,11 +186,14 @@ CSV_OPTIONS = {
 }
 
 
+def write_input_csv(pois: DataFrame, path: str) -> None:
+    """Write poi_id, input_polygon (WKT), ngram as a CSV folder with header."""
+    pois.select("poi_id", wkt.to_wkt(F.col("parts")).alias("input_polygon"), "ngram").write.options(**CSV_OPTIONS).csv(path)
+
+
 def export_input_csv(pois: DataFrame, path: str) -> DataFrame:
-    """Write poi_id, input_polygon (WKT), ngram as a CSV folder with header and
-    read it back with the same options; the returned rows are the re-read ones."""
-    out = pois.select("poi_id", wkt.to_wkt(F.col("parts")).alias("input_polygon"), "ngram")
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    """Write the PoIs with ``write_input_csv`` and read them back."""
+    write_input_csv(pois, path)
     schema = T.StructType([
         T.StructField("poi_id", T.LongType()),
         T.StructField("input_polygon", T.StringType()),
