@@ -77,11 +77,6 @@ def oriented(g: Column) -> Column:
     )
 
 
-def exterior_only(g: Column) -> Column:
-    """Drop the holes: keep ring 0 of each part."""
-    return F.transform(g, lambda p: F.slice(p, 1, 1))
-
-
 def bbox(g: Column) -> Column:
     """struct(min_x, min_y, max_x, max_y) over every vertex."""
     pts = F.flatten(F.flatten(g))
@@ -213,117 +208,3 @@ class Albers:
 
 
 ALBERS = Albers()
-
-
-# --- minimum rotated rectangle ----------------------------------------------
-
-
-def convex_hull(pts: Column) -> Column:
-    """Convex hull of an array of (x, y), counter-clockwise, not closed.
-
-    Andrew's monotone chain folded with ``aggregate``: for each new point the
-    stack is cut back to the last vertex that still makes a left turn.
-    """
-
-    def push(stack: Column, p: Column) -> Column:
-        top = F.size(stack) - 1
-        keep = F.array_max(
-            F.filter(
-                F.sequence(F.lit(1), F.greatest(top, F.lit(1))),
-                lambda j: (j <= top) & (orient_pts(stack[j - 1], stack[j], p) > 0),
-            )
-        )
-        return F.concat(F.slice(stack, 1, F.coalesce(keep, F.lit(0)) + 1), F.array(p))
-
-    def chain(s: Column) -> Column:
-        empty = F.array().cast("array<struct<x:double,y:double>>")
-        first = F.slice(s, 1, 1)
-        lower = F.aggregate(F.slice(s, 2, F.greatest(F.size(s) - 1, F.lit(0))), first, push)
-        rs = F.reverse(s)
-        upper = F.aggregate(F.slice(rs, 2, F.greatest(F.size(rs) - 1, F.lit(0))), F.slice(rs, 1, 1), push)
-
-        def drop_last(c: Column) -> Column:
-            return let(c, lambda v: F.slice(v, 1, F.greatest(F.size(v) - 1, F.lit(0))))
-
-        hull = F.concat(drop_last(lower), drop_last(upper))
-        return F.when(F.size(s) <= 2, F.coalesce(s, empty)).otherwise(hull)
-
-    sorted_pts = F.array_sort(F.array_distinct(F.transform(pts, lambda q: F.struct(q.getField("x").alias("x"), q.getField("y").alias("y")))))
-    return let(sorted_pts, chain)
-
-
-def orient_pts(a: Column, b: Column, c: Column) -> Column:
-    ax, ay = a.getField("x"), a.getField("y")
-    return (b.getField("x") - ax) * (c.getField("y") - ay) - (b.getField("y") - ay) * (c.getField("x") - ax)
-
-
-def min_rotated_rect(pts: Column) -> Column:
-    """Least-area rectangle enclosing ``pts``: struct(area, short_side,
-    long_side, corners). One side of an optimal rectangle lies on a hull edge,
-    so each hull edge direction is tried (coordinates recentred on a vertex).
-    """
-
-    def over(h: Column) -> Column:
-        n = F.size(h)
-        x0 = h[0].getField("x")
-        y0 = h[0].getField("y")
-
-        def cand(i):
-            ux = h[(i + 1) % n].getField("x") - h[i].getField("x")
-            uy = h[(i + 1) % n].getField("y") - h[i].getField("y")
-            ln = F.sqrt(ux * ux + uy * uy)
-            cx, cy = ux / ln, uy / ln
-            along = F.transform(h, lambda q: (q.getField("x") - x0) * cx + (q.getField("y") - y0) * cy)
-            across = F.transform(h, lambda q: (q.getField("y") - y0) * cx - (q.getField("x") - x0) * cy)
-            return F.struct(
-                F.array_min(along).alias("u0"), F.array_max(along).alias("u1"),
-                F.array_min(across).alias("v0"), F.array_max(across).alias("v1"),
-                cx.alias("cx"), cy.alias("cy"),
-            )
-
-        def rect(c: Column) -> Column:
-            u0, u1, v0, v1 = (c.getField(k) for k in ("u0", "u1", "v0", "v1"))
-            cx, cy = c.getField("cx"), c.getField("cy")
-            w, hgt = u1 - u0, v1 - v0
-
-            def corner(u, v):
-                return F.struct((x0 + u * cx - v * cy).alias("x"), (y0 + u * cy + v * cx).alias("y"))
-
-            return F.struct(
-                (w * hgt).alias("area"),
-                F.least(w, hgt).alias("short_side"),
-                F.greatest(w, hgt).alias("long_side"),
-                F.array(corner(u0, v0), corner(u1, v0), corner(u1, v1), corner(u0, v1), corner(u0, v0)).alias("corners"),
-            )
-
-        rects = F.transform(F.transform(F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0))), cand), rect)
-        best = F.aggregate(
-            rects,
-            rects[0],
-            lambda b, r: F.when(r.getField("area") < b.getField("area"), r).otherwise(b),
-        )
-        degenerate = F.struct(
-            F.lit(0.0).alias("area"),
-            F.lit(0.0).alias("short_side"),
-            F.coalesce(diameter_planar(h), F.lit(0.0)).alias("long_side"),
-            F.concat(h, F.slice(h, 1, 1)).alias("corners"),
-        )
-        return F.when(n >= 3, best).otherwise(degenerate)
-
-    return let(convex_hull(pts), over)
-
-
-def diameter_planar(pts: Column) -> Column:
-    """Largest planar distance between two points of an array of (x, y)."""
-    return F.aggregate(
-        pts,
-        F.lit(0.0).cast("double"),
-        lambda acc, a: F.greatest(
-            acc,
-            F.aggregate(
-                pts,
-                F.lit(0.0).cast("double"),
-                lambda a2, q: F.greatest(a2, F.sqrt(F.pow(q.getField("x") - a.getField("x"), 2) + F.pow(q.getField("y") - a.getField("y"), 2))),
-            ),
-        ),
-    )

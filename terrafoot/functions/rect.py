@@ -1,10 +1,8 @@
 """Minimum rotated rectangle as an Arrow-batched pandas UDF.
 
-The same result as ``measures.min_rotated_rect`` (least-area enclosing
-rectangle, one side on a convex hull edge), computed with numpy per shape
-inside each task: hull by the monotone chain, then every hull edge direction
-at once as one matrix of projections. Used where the rectangle of every PoI
-is needed, since the higher-order-function form is interpreted row by row.
+The least-area enclosing rectangle has one side on a convex hull edge. It is
+computed with numpy per shape inside each task: hull by the monotone chain,
+then every hull edge direction at once as one matrix of projections.
 """
 
 from __future__ import annotations
@@ -53,7 +51,7 @@ def rect_of(pts: np.ndarray) -> tuple[float, float, float, list[dict]]:
         return 0.0, 0.0, d, [{"x": float(a), "y": float(b)} for a, b in ring]
     o = h[0]
     e = np.roll(h, -1, axis=0) - h
-    ln = np.sqrt(e[:, 0] * e[:, 0] + e[:, 1] * e[:, 1])  # same arithmetic as the column form
+    ln = np.sqrt(e[:, 0] * e[:, 0] + e[:, 1] * e[:, 1])
     ok = ln > 0
     c, s = e[ok, 0] / ln[ok], e[ok, 1] / ln[ok]
     rel = h - o

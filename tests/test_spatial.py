@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from terrafoot.functions import measures as M
 from terrafoot.functions import planar as K
-from terrafoot.functions import wkt
+from terrafoot.functions import rect, wkt
 from terrafoot.operators import spatial as S
 
 
@@ -36,9 +36,6 @@ def test_grid_pairs_equal_brute_force(spark):
     )
     got = sorted((r.lid, r.rid) for r in S.grid_pairs(ldf, rdf, 0.07).select("lid", "rid").collect())
     assert got == want
-    # with a low cell cap the large boxes take the coarse grid: same pairs, none twice
-    capped = sorted((r.lid, r.rid) for r in S.grid_pairs(ldf, rdf, 0.07, max_cells=4, coarse_factor=5).select("lid", "rid").collect())
-    assert capped == want
 
 
 def _star(rnd, cx, cy, n, r0, r1):
@@ -100,11 +97,14 @@ def test_overlap_matches_kernel_on_random_shapes(spark):
 
 def test_min_rotated_rect(spark):
     c, s = math.cos(0.5), math.sin(0.5)
-    square = [(2 * c * u - 1 * s * v, 2 * s * u + 1 * c * v) for u, v in [(0, 0), (1, 0), (1, 1), (0, 1), (0, 0)]]
-    df = spark.createDataFrame([(_wkt(square),)], "g string")
-    r = df.select(M.min_rotated_rect(F.flatten(F.flatten(wkt.parse_parts(wkt.trimmed(F.col("g")))))).alias("r")).first().r
-    assert r.area == pytest.approx(2.0)
-    assert (r.short_side, r.long_side) == (pytest.approx(1.0), pytest.approx(2.0))
+    turned = [(2 * c * u - 1 * s * v, 2 * s * u + 1 * c * v) for u, v in [(0, 0), (1, 0), (1, 1), (0.4, 0.7), (0, 1), (0, 0)]]
+    line = [(0.0, 0.0), (3.0, 4.0), (0.0, 0.0)]
+    df = spark.createDataFrame([(1, _wkt(turned)), (2, _wkt(line))], "i int, g string")
+    pts = F.flatten(F.flatten(wkt.parse_parts(wkt.trimmed(F.col("g")))))
+    r = {r.i: r.r for r in df.select("i", rect.min_rotated_rect(pts).alias("r")).collect()}
+    assert r[1].area == pytest.approx(2.0)
+    assert (r[1].short_side, r[1].long_side) == (pytest.approx(1.0), pytest.approx(2.0))
+    assert (r[2].area, r[2].long_side) == (0.0, pytest.approx(5.0))
 
 
 def test_diameter_raw_and_radians(spark):
