@@ -24,6 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from terrafoot.llm.frequency import most_frequent
 from terrafoot.session import cut_lineage
 
 _BLOCK = 64
@@ -59,11 +60,11 @@ def _words(text: Column) -> Column:
 
 
 def count_words(texts: DataFrame, text_col: str = "text", frequent: int = 1 << 17) -> Counts:
-    """Counts of all words of ``texts``. A null text is a text without words."""
+    """Counts of all words of ``texts``, and up to ``frequent`` of the most frequent. A null text is a text without words."""
     words = texts.select(F.explode(_words(F.col(text_col))).alias("word")).where("word != ''")
     table = cut_lineage(words.groupBy("word").agg(F.count(F.lit(1)).alias("n")))
     totals = table.agg(F.count("n").alias("types"), F.coalesce(F.sum("n"), F.lit(0)).alias("words")).first()
-    top = table.orderBy(F.desc("n"), "word").limit(frequent).collect()
+    top = most_frequent(table, "n", frequent)
     n = texts.count()
     return Counts(table, {r.word.encode(): r.n for r in top}, n, totals.words, totals.words + n, totals.types + (n > 0))
 
