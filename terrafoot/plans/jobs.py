@@ -7,6 +7,8 @@ wrote, read back.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from terrafoot.operators import roads as R
 from terrafoot.operators import spatial as S
 from terrafoot.plans import footprint as FP
 from terrafoot.plans import poi_reports as PR
+from terrafoot.plans import thresholds as Th
 from terrafoot.session import cut_lineage, job_dir
 from terrafoot.sources import osm as O
 from terrafoot.sources import poi as P
@@ -247,6 +250,15 @@ def poi_complexes(spark: SparkSession, folder: str) -> DataFrame:
     return Pl.complexes(p, overlaps.where(F.col("overlap") > B.OVERLAP_THRESHOLD))
 
 
+def tune_overlap_threshold(spark: SparkSession, folder: str, thresholds: Sequence[float] = (0.02, 0.1, 0.25, 0.5, 0.75)) -> DataFrame:
+    """The building-overlap thresholds compared by the hand-corrected polygons."""
+    osm = _osm(spark, folder)
+    upd = cut_lineage(P.updated_polygons(_raw(spark, folder)).where("valid AND geometry_valid").select("poi_id", "ugeom"))
+    p = cut_lineage(pois(spark, folder).join(upd.select("poi_id"), "poi_id", "left_semi"))
+    rings = cut_lineage(O.building_rings(osm))
+    return Th.compare(p, cut_lineage(B.polygon_overlap(p, osm, rings)), rings, upd, thresholds)
+
+
 def locate_points(spark: SparkSession, folder: str, metres: float = 10.0) -> DataFrame:
     """The PoI that every map node lies in, or within ``metres`` of."""
     return Pl.locate(O.node_degrees(_osm(spark, folder).nodes), pois(spark, folder), metres)
