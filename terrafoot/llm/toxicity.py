@@ -24,6 +24,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from terrafoot.llm.frequency import most_frequent
+from terrafoot.session import cut_lineage
+
 _WORD = re.compile(r"[^\W\d_]+")
 _SENTENCE_END = re.compile(r"[.!?\n]+")
 _STEMS = (4, 5, 6, 7)
@@ -149,8 +152,8 @@ def learn(
     if not toxic or not clean:
         return ToxicityModel({}, 0.0, base)
 
-    frequent = _counts(known.where("_label = 1")).where("texts >= 3").orderBy(F.desc("texts"), "evidence").limit(max_evidence)
-    with_toxic = {r.evidence: r.texts for r in frequent.collect()}
+    frequent = most_frequent(cut_lineage(_counts(known.where("_label = 1")).where("texts >= 3")), "texts", max_evidence)
+    with_toxic = {r.evidence: r.texts for r in frequent}
     with_clean = {r.evidence: r.texts for r in _counts(known.where("_label = 0"), set(with_toxic)).collect()}
 
     def bits(t: int, c: int) -> float:
