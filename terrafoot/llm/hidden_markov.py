@@ -183,11 +183,10 @@ def _improved(model: Model, texts: DataFrame, counts: Counts, prior: np.ndarray)
     sums = (
         texts.select("text").mapInPandas(run, ", ".join(f"{c} double" for c in columns) + ", symbol long")
         .groupBy("symbol").agg(*[F.sum(c).alias(c) for c in columns])
-        .collect()  # one row per symbol and state
+        .toArrow()  # one row per symbol and state
     )
     table = np.zeros((model.emit.shape[1] + states + 1, states))
-    for r in sums:
-        table[r[0]] = r[1:]
+    table[sums["symbol"].to_numpy()] = np.column_stack([sums[c].to_numpy() for c in columns])
     emit = table[: -states - 1].T + 10 * prior
     move, start = table[[-1 - k for k in range(states)]] + 1, table[-1 - states] + 1
     return Model(start / start.sum(), move / move.sum(axis=1, keepdims=True), emit / emit.sum(axis=1, keepdims=True))
