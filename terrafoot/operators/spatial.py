@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from terrafoot.functions import measures as M
 from terrafoot.functions import wkt
-from terrafoot.session import cut_lineage
+from terrafoot.session import cut_lineage, spread
 
 # Grid cell of the spatial joins, in degrees (about 200 m: a few PoIs wide).
 CELL_DEG = 0.002
@@ -153,6 +153,8 @@ def edge_overlaps(pairs: DataFrame, keys: list[str], a: str = "l", b: str = "r")
     the shuffle. Work grows with Σ |edges A| · |edges B| over pairs.
     """
     kept = [*keys, f"{a}_area", f"{b}_area"]
+    # few bytes but much work: adaptive execution would pack the pairs into one or two tasks
+    pairs = spread(pairs.select(*kept, f"{a}_edges", f"{b}_edges"), *keys)
     origin = F.col(f"{a}_edges")[0]["ay"].alias("_oy")
     one = pairs.select(*kept, origin, F.explode_outer(f"{a}_edges").alias("_a"), f"{b}_edges")
     both = one.select(*kept, "_oy", "_a", F.explode_outer(f"{b}_edges").alias("_b"))

@@ -79,7 +79,7 @@ def test_roads_within_match_brute_force(spark):
 
     pois = P.valid_pois(spark.createDataFrame(
         [(i, g, None, None, 1, None, None) for i, g in rows], P.POI_SCHEMA).withColumn("received_at", F.current_timestamp()))
-    got = {(r.poi_id, r.osm_id): r.distance_m for r in R.roads_within(pois, O.OsmTables(spark, folder), 25.0).collect()}
+    got = {(r.poi_id, r.osm_id): r.distance_m for r in R.roads_within(pois, R.line_pieces(O.OsmTables(spark, folder)), 25.0).collect()}
     want = {}
     for i, ring in polys:
         for j, pts in lines:
