@@ -51,8 +51,8 @@ class Forest:
         ]
         return np.array([e[0] for e in ends]), np.array([e[1] for e in ends])
 
-    def search(self, queries: np.ndarray, k: int, miss: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each query the rows that can be among its ``k`` nearest, and their cosines.
+    def search(self, queries: np.ndarray, wanted: np.ndarray, miss: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query the rows that can be among its k nearest, and their cosines; ``wanted`` holds each query's k.
 
         A vector nearer than the k-th found shares the final prefix in no tree with
         probability ``miss`` at most. Rows as near as the k-th are all given, so that the
@@ -63,7 +63,7 @@ class Forest:
         ranges = [self._ranges(hashes, depth) for depth in range(BITS + 1)]
         sizes = np.array([(high - low).sum(axis=0) for low, high in ranges])
         share = math.log(1 - miss ** (1 / len(self.sorted)))
-        for i, query in enumerate(unit):
+        for i, (query, k) in enumerate(zip(unit, wanted.tolist(), strict=True)):
 
             def scored(depth: int) -> tuple[np.ndarray, np.ndarray]:
                 low, high = ranges[depth]
@@ -105,16 +105,16 @@ def nearest(
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` (cosine) of the ``k`` rows
     found nearest to each query, ties to the smaller id.
 
-    A row with the query's own id is no neighbour. Vectors that are null, zero or hold null or
+    A row with the query's own id is no neighbour, and repeated rows count once. Vectors that are null, zero or hold null or
     non-finite components take no part, and vectors are compared with
     those of their own length only. With fewer than ``k`` candidates, all are returned.
     """
 
     def dealt(df: DataFrame, size: int, name: str) -> tuple[DataFrame, int]:
         df = df.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
-        df = df.where(F.col("id").isNotNull() & usable(F.col("vector")))
+        df = df.where(F.col("id").isNotNull() & usable(F.col("vector"))).distinct()
         parts = max(1, math.ceil(df.count() / size))
-        return df.withColumns({"width": F.size("vector"), name: F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")}), parts
+        return df.withColumns({"width": F.size("vector"), name: F.pmod(F.xxhash64("id", "vector"), F.lit(parts)).cast("int")}), parts
 
     (left, blocks), (right, chunks) = dealt(rows, block_rows, "block"), dealt(queries, block_rows, "chunk")
     left = left.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))))
@@ -125,8 +125,9 @@ def nearest(
         if len(block) and len(asked):
             ids = block["id"].to_numpy()
             forest = Forest(np.stack(block["vector"].to_list()))
-            # one more than k, because the query itself is among the rows
-            for query, (near, cosine) in zip(asked["id"], forest.search(np.stack(asked["vector"].to_list()), k + 1, miss), strict=True):
+            # rows with the query's own id may be found too, so each of them adds one to k
+            wanted = k + asked["id"].map(block["id"].value_counts()).fillna(0).to_numpy(np.int64)
+            for query, (near, cosine) in zip(asked["id"], forest.search(np.stack(asked["vector"].to_list()), wanted, miss), strict=True):
                 other = ids[near] != query
                 near, cosine = ids[near][other], cosine[other]
                 best = np.lexsort((near, -cosine))[:k]

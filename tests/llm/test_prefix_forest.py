@@ -48,3 +48,20 @@ def test_odd_vectors_and_ties(spark):
         got.setdefault(r.query_id, []).append(r.vec_id)
     assert got == {1: [2, 3, 4], 2: [1, 3, 4], 3: [1, 2, 4], 4: [1, 2, 3], 8: [9, 1, 2], 9: [1, 2, 3]}
     assert nearest(df.limit(0), df.limit(0)).count() == 0
+
+
+def test_repeated_rows_take_no_places(spark):
+    rows = [(i, [math.cos(i / 20), math.sin(i / 20)]) for i in range(12)]
+    repeated = rows + [rows[0]] * 3 + [rows[1]] * 5 + [rows[4]] * 7
+    df = spark.createDataFrame(repeated, "vec_id long, embedding array<double>")
+    got = {}
+    for r in nearest(df, df.where("vec_id in (0, 11)"), k=5).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    assert got == {0: [1, 2, 3, 4, 5], 11: [10, 9, 8, 7, 6]}
+
+
+def test_other_vectors_of_the_own_id_take_no_places(spark):
+    rows = [(0, [1.0, i / 1000]) for i in range(8)] + [(i, [1.0, i / 10]) for i in range(1, 8)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = nearest(df, df.limit(1), k=5).orderBy("rank").collect()
+    assert [r.vec_id for r in got] == [1, 2, 3, 4, 5]
