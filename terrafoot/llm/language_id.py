@@ -3,7 +3,8 @@
 Every learned language has a raw-content zstandard dictionary: a few kilobytes
 of its own text. A text is compressed with each dictionary in turn, and the one
 that makes it smallest names the language. When the two smallest sizes lie
-too close together, the text is rejected.
+too close together for the text's length, it is rejected: it is in several
+languages, or in none that was learned.
 """
 
 from __future__ import annotations
@@ -59,12 +60,13 @@ def learn(
     return {lang: content for lang, content in dictionaries.items() if content.strip()}
 
 
-def classifier(dictionaries: dict[str, bytes], min_margin: int = 1) -> Callable[[Column], Column]:
+def classifier(dictionaries: dict[str, bytes], min_margin: float = 0.02) -> Callable[[Column], Column]:
     """Column function from a text to a struct ``(lang, score, rejected)``.
 
     ``score`` is the weight 2^-size of the chosen language among all: 1/2 when two
     tie, near 1 from a few bytes of difference on. ``rejected`` marks texts
-    whose best two sizes differ by less than ``min_margin`` bytes. A null text, or
+    whose best two sizes are equal or differ by less than the share ``min_margin`` of
+    the smaller one. A null text, or
     one without any letter, is ``und`` with score 0 and rejected; so is every text
     when nothing was learned. Ties go to the first language by name. Long texts
     are compressed block by block, all of them.
@@ -89,7 +91,7 @@ def classifier(dictionaries: dict[str, bytes], min_margin: int = 1) -> Callable[
             sizes = sorted((sum(len(f(b)) for b in blocks), lang) for lang, f in compress.items())
             least, lang = sizes[0]
             weight = sum(2.0 ** max(least - size, -1000) for size, _ in sizes)
-            return lang, 1 / weight, len(sizes) > 1 and sizes[1][0] - least < min_margin
+            return lang, 1 / weight, len(sizes) > 1 and sizes[1][0] - least < max(1, min_margin * least)
 
         for texts in batches:
             yield pd.DataFrame([one(t) for t in texts], columns=["lang", "score", "rejected"])

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from terrafoot.llm.language_id import classifier, learn
 
 SYLLABLES = {"aa": "ka lo mi tu".split(), "bb": "ström ach ung ein".split(), "cc": "xo zy qui vu".split()}
@@ -36,3 +38,17 @@ def test_nothing_to_learn(spark):
     empty = spark.createDataFrame([], "text string, lang string")
     assert learn(empty) == {}
     assert spark.createDataFrame([("hello",)], "text string").select(classifier({})("text").alias("p")).first().p.lang == "und"
+
+
+@pytest.mark.parametrize(("words", "mixed_found"), [(60, 0), (400, 0.5), (4000, 0.9)])
+def test_mixed_and_unlearned_languages_are_rejected(spark, words, mixed_found):
+    rng = random.Random(9)
+    train = [(sentence(rng, lang, 40), lang) for lang in SYLLABLES for _ in range(60)]
+    predict = classifier(learn(spark.createDataFrame(train, "text string, lang string")))
+    letters = [" ".join("".join(rng.choices("bdfghjknprsw", k=6)) for _ in range(words)) for _ in range(10)]
+    mixed = [" ".join(sentence(rng, lang, 10) for _ in range(words // 20) for lang in ("aa", "cc")) for _ in range(10)]
+    clean = [sentence(rng, lang, words) for lang in SYLLABLES for _ in range(10)]
+    rows = [("letters", t) for t in letters] + [("mixed", t) for t in mixed] + [("clean", t) for t in clean]
+    got = spark.createDataFrame(rows, "kind string, text string").select("kind", predict("text")["rejected"].alias("rejected")).collect()
+    share = {kind: sum(r.rejected for r in got if r.kind == kind) / sum(r.kind == kind for r in got) for kind in ("letters", "mixed", "clean")}
+    assert share["letters"] >= 0.9 and share["mixed"] >= mixed_found and share["clean"] == 0, share
