@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrafoot.llm import language_id, queries, simhash, toxicity
-from terrafoot.session import job_dir
+from terrafoot.session import cut_lineage, job_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -29,13 +29,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the smallest id of each near-duplicate component.
+    """Keeps one row of each near-duplicate component: one with the smallest id, or
+    one without an id where no row has any.
 
-    Rows that share an id are one document and stay together; rows without an id stay.
+    Every row is a document of its own, also where rows share an id. Their keys are
+    stored with them, because Spark may number rows anew each time it reads them.
     """
-    components = simhash.near_duplicates(docs, shingle_words=3, distance=2)
-    copies = components.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    keyed = cut_lineage(docs.withColumn("_row", F.monotonically_increasing_id()))
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    components = simhash.near_duplicates(keyed.select(key.alias("key"), "text"), "key", shingle_words=3, distance=2)
+    copies = components.where("doc_id._row != component_id._row").select("doc_id._row")
+    return keyed.join(copies, "_row", "left_anti").select(docs.columns)
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import random
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, drop_near_duplicates, run
 
 WORDS = {"aa": [a + b for a in "kalomitu" for b in ("bel", "dor", "fin")], "bb": [a + b for a in "xyzqwv" for b in ("ström", "ach", "ung")]}
 
@@ -33,3 +33,13 @@ def test_each_stage_decides_on_all_rows(spark, tmp_path):
     assert kept[0] - kept[1] == set(range(100, 140))
     assert kept[1] - kept[2] >= set(range(200, 210)) and kept[2] >= {*range(100), 303}
     assert {r.doc_id for r in run(spark, str(tmp_path)).collect()} == kept[2]
+
+
+def test_one_row_stays_of_each_group_of_copies(spark):
+    rng = random.Random(8)
+    loaded_twice, unnamed, copied, unique, mixed = (text(rng, "aa") for _ in range(5))
+    rows = [(1, loaded_twice), (1, loaded_twice), (None, unnamed), (None, unnamed), (None, unnamed)]
+    rows += [(2, copied), (3, copied), (3, unique), (None, mixed), (9, mixed)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(1, loaded_twice), (None, unnamed), (2, copied), (3, unique), (9, mixed)], key=str)
