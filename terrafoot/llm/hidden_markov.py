@@ -14,7 +14,7 @@ meet the texts in a join.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,6 +30,7 @@ from terrafoot.session import cut_lineage
 _BLOCK = 64
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _SLICE = 1 << 21
+_TOKENS = 1 << 18
 
 
 @dataclass
@@ -127,61 +128,76 @@ def _expected(model: Model, symbols: list[np.ndarray]) -> tuple[np.ndarray, np.n
     order = np.argsort(-lengths, kind="stable")
     blocks, lengths = blocks[order], lengths[order]
     active = [int(np.count_nonzero(lengths > t)) for t in range(lengths[0])]
-    emit, states = np.ascontiguousarray(model.emit.T), len(model.start)
-    forward, before = [], np.tile(model.start, (len(blocks), 1))
-    seen = [emit[blocks[:n, t]] for t, n in enumerate(active)]
+    # arrays hold a row per state, so that every step runs along the blocks
+    begin, states = model.start[:, None], len(model.start)
+    symbol = np.concatenate([blocks[:n, t] for t, n in enumerate(active)])
+    seen = np.split(np.take(model.emit, symbol, axis=1), np.cumsum(active)[:-1], axis=1)
+    forward, before = [], np.repeat(begin, len(blocks), axis=1)
     for n, e in zip(active, seen, strict=True):
-        here = (before[:n] @ model.move) * e
-        forward.append(here / here.sum(axis=1, keepdims=True))
-        before = forward[-1]
-    move, emitted = np.zeros((states, states)), np.zeros((states, emit.shape[0]))
-    after = np.ones((len(blocks), states))
+        here = (model.move.T @ before[:, :n]) * e
+        here /= here.sum(axis=0)
+        forward.append(here)
+        before = here
+    move, held = np.zeros((states, states)), []
+    after = np.ones((states, len(blocks)))
     for t in reversed(range(len(active))):
         n = active[t]
-        last = forward[t - 1][:n] if t else np.tile(model.start, (n, 1))
-        ahead = seen[t] * after[:n]
-        back = ahead @ model.move.T
-        weight = 1 / (last * back).sum(axis=1, keepdims=True)
-        move += model.move * ((last * weight).T @ ahead)
-        held = forward[t] * after[:n]
-        held /= held.sum(axis=1, keepdims=True)
-        for k in range(states):
-            emitted[k] += np.bincount(blocks[:n, t], held[:, k], emit.shape[0])
-        after[:n] = back / back.sum(axis=1, keepdims=True)
-    start = model.start * after
-    return (start / start.sum(axis=1, keepdims=True)).sum(axis=0), move, emitted
-
-
-def _slices(texts: pd.Series) -> Iterator[list[str | None]]:
-    """Texts in groups of about ``_SLICE`` characters, to bound memory."""
+        last = forward[t - 1][:, :n] if t else np.repeat(begin, n, axis=1)
+        here = forward[t] * after[:, :n]
+        held.append(here / here.sum(axis=0))
+        ahead = seen[t] * after[:, :n]
+        back = model.move @ ahead
+        move += (last / (last * back).sum(axis=0)) @ ahead.T
+        after[:, :n] = back / back.sum(axis=0)
+    # one pass over the symbols for each state, because every pass also costs the size of the vocabulary
+    weight = np.concatenate(held[::-1], axis=1)
+    emitted = np.array([np.bincount(symbol, w, model.emit.shape[1]) for w in weight])
+    start = begin * after
+    return (start / start.sum(axis=0)).sum(axis=1), model.move * move, emitted
+
+
+def _slices(texts: Iterable, most: int = _SLICE) -> Iterator[list]:
+    """Texts, or symbol sequences, in groups of about ``most`` characters or symbols, to bound memory."""
     held, size = [], 0
     for text in texts:
         held.append(text)
-        size += len(text or "") + 1
-        if size >= _SLICE:
+        size += (0 if text is None else len(text)) + 1
+        if size >= most:
             yield held
             held, size = [], 0
     if held:
         yield held
 
 
-def _improved(model: Model, texts: DataFrame, counts: Counts, prior: np.ndarray) -> Model:
-    """One round of Baum-Welch over ``texts``: tasks count, Spark adds up."""
-    states, index = len(model.start), {w: i for i, w in enumerate(counts.frequent)}
+def _coded(texts: DataFrame, counts: Counts) -> DataFrame:
+    """The symbols of every text as 32-bit numbers, stored for all rounds of training."""
+    index = {w: i for i, w in enumerate(counts.frequent)}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in _slices(batch.column(0).to_pylist()):
+                yield pa.RecordBatch.from_pydict({"symbols": pa.array([_symbols(t, index)[1].astype("<i4").tobytes() for t in part], pa.binary())})
+
+    return cut_lineage(texts.mapInArrow(run, "symbols binary"))
+
+
+def _improved(model: Model, coded: DataFrame, prior: np.ndarray) -> Model:
+    """One round of Baum-Welch over all texts: tasks count, Spark adds up."""
+    states = len(model.start)
     columns = [f"w{k}" for k in range(states)]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         start, move, emit = np.zeros(states), np.zeros((states, states)), np.zeros(model.emit.shape)
         for batch in batches:
-            for part in _slices(batch["text"]):
-                found = _expected(model, [_symbols(t, index)[1] for t in part])
+            for part in _slices((np.frombuffer(b, "<i4") for b in batch["symbols"]), _TOKENS):
+                found = _expected(model, part)
                 start, move, emit = start + found[0], move + found[1], emit + found[2]
         used = np.flatnonzero(emit.sum(axis=0))
         row = np.concatenate([used, -1 - np.arange(states + 1)])
         yield pd.DataFrame(np.vstack([emit[:, used].T, move, start]), columns=columns).assign(symbol=row)
 
     sums = (
-        texts.select("text").mapInPandas(run, ", ".join(f"{c} double" for c in columns) + ", symbol long")
+        coded.mapInPandas(run, ", ".join(f"{c} double" for c in columns) + ", symbol long")
         .groupBy("symbol").agg(*[F.sum(c).alias(c) for c in columns])
         .toArrow()  # one row per symbol and state
     )
@@ -192,12 +208,11 @@ def _improved(model: Model, texts: DataFrame, counts: Counts, prior: np.ndarray)
     return Model(start / start.sum(), move / move.sum(axis=1, keepdims=True), emit / emit.sum(axis=1, keepdims=True))
 
 
-def train(texts: DataFrame, counts: Counts, text_col: str = "text", states: int = 8, warm_texts: int = 2000, rounds: int = 12) -> Model:
-    """Trains the hidden states.
+def train(texts: DataFrame, counts: Counts, text_col: str = "text", states: int = 8, rounds: int = 13) -> Model:
+    """Trains the hidden states; each of the ``rounds`` counts over all of ``texts``.
 
-    The first ``rounds`` run on about ``warm_texts`` texts, drawn evenly, to find the
-    states; the last one counts over all of ``texts``. Words never leave a
-    state without probability: each keeps a small share of its overall frequency.
+    Words never leave a state without probability: each keeps a small share of its
+    overall frequency.
     """
     other = counts.words - sum(counts.frequent.values())
     prior = np.array([*counts.frequent.values(), other, counts.texts], float) + 1
@@ -207,13 +222,10 @@ def train(texts: DataFrame, counts: Counts, text_col: str = "text", states: int
     model = Model(np.full(states, 1 / states), 0.9 * np.eye(states) + 0.1 / states, emit)
     if not counts.texts:
         return model
-    texts = texts.select(F.col(text_col).alias("text"))
-    share = min(1.0, warm_texts / counts.texts)
-    pick = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(1 << 30)) < int(share * (1 << 30)) + 1
-    warm = cut_lineage(texts.where(pick))
+    coded = _coded(texts.select(text_col), counts)
     for _ in range(rounds):
-        model = _improved(model, warm, counts, prior)
-    return _improved(model, texts, counts, prior)
+        model = _improved(model, coded, prior)
+    return model
 
 
 def score(docs: DataFrame, counts: Counts, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

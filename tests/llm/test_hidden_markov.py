@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from terrafoot.llm.hidden_markov import Model, _expected, count_words, log_likelihood, score, train
+from terrafoot.llm.hidden_markov import Model, _expected, _symbols, count_words, log_likelihood, score, train
 
 
 def random_model(states, symbols):
@@ -99,3 +99,15 @@ def test_nothing_learned_and_nothing_to_score(spark):
     got = score(spark.createDataFrame([(1, "a")], "doc_id long, text string"), counts, model).first()
     assert (got.n_tokens, got.n_known, got.train_tokens, got.base_score) == (2, 0, 0, 0.0)
     assert score(none, counts, model).count() == 0
+
+
+def test_every_round_counts_all_texts(spark):
+    rng = random.Random(7)
+    texts = [" ".join(rng.choices("abcd" if i % 50 else "wxyz", k=6)) for i in range(5000)]
+    learned = spark.createDataFrame([(t,) for t in texts], "text string")
+    counts = count_words(learned)
+    before, after = (train(learned, counts, states=3, rounds=n) for n in (2, 3))
+    index = {w: i for i, w in enumerate(counts.frequent)}
+    start, move, _ = _expected(before, [_symbols(t, index)[1] for t in texts])
+    assert np.allclose(after.start, (start + 1) / (start + 1).sum())
+    assert np.allclose(after.move, (move + 1) / (move + 1).sum(axis=1, keepdims=True))
