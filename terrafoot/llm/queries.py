@@ -11,7 +11,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrafoot.llm import hash_ring, hidden_markov, language_id, length_buckets, minhash, prefix_forest, sentencepiece_codec, simhash, toxicity
+from terrafoot.llm import (
+    byte_bpe,
+    hash_ring,
+    hidden_markov,
+    importance,
+    language_id,
+    length_buckets,
+    minhash,
+    prefix_forest,
+    sentencepiece_codec,
+    simhash,
+    source_divergence,
+    toxicity,
+)
 
 #: From this probability on, a text or sentence counts as toxic.
 TOXIC = 0.7
@@ -45,6 +58,32 @@ def sentencepiece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's byte-level BPE ids and of the bytes decoded from them."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    encoded = byte_bpe.encode(_documents(spark, folder), ranks)
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def target_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents of 20 words or more, drawn for words like those of ``benchmark``."""
+    docs = _documents(spark, folder)
+    target = importance.bucket_counts(spark.read.parquet(f"{folder}/benchmark.parquet"))
+    gains = importance.bucket_gains(importance.bucket_counts(docs), target)
+    drawn = importance.draw(importance.weigh(docs, gains), percent=25, least_words=20, seed=7)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def source_word_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language lie apart in their words, and the terms that mark each."""
+    return source_divergence.divergence(_documents(spark, folder), least_texts=10, top=10)
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document, learned from three quarters of them;
     ``held_out`` marks the rest, on which accuracy can be measured."""
