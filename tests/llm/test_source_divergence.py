@@ -64,8 +64,8 @@ def test_equals_plain_computation(spark, docs):
 
 @pytest.mark.parametrize("digests", [1, 7])
 def test_terms_that_share_a_digest_are_told_apart(spark, docs, digests):
-    found = count_terms(table(spark, docs)).withColumn("digest", F.xxhash64("term") % digests)
-    assert set(map(tuple, audit(found, least_texts=5).collect())) == plain_audit(docs, 5)
+    found, groups = count_terms(table(spark, docs)), table(spark, docs).select("lang", "source").na.fill("")
+    assert set(map(tuple, audit(found, groups, F.xxhash64("term") % digests, least_texts=5).collect())) == plain_audit(docs, 5)
 
 
 def test_empty_table_and_no_frequent_term(spark, docs):
