@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -90,19 +91,41 @@ def run_checksums(texts: list[str | None], longest: int = 2) -> tuple[np.ndarray
     return np.bincount(text_of, minlength=len(texts)), runs()
 
 
-def _slices(batch: pa.RecordBatch, column: int) -> Iterator[tuple[int, list[str | None]]]:
-    """Consecutive texts of about ``_SLICE`` characters in all, and where they start."""
-    texts = batch.column(column).to_pylist()
-    start = size = 0
-    for i, text in enumerate(texts):
-        size += len(text or "")
-        if size >= _SLICE or i + 1 == len(texts):
-            yield start, texts[start : i + 1]
-            start, size = i + 1, 0
+def feature_buckets(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", buckets: int = 10_000, longest: int = 2
+) -> DataFrame:
+    """``doc_id``, ``n_words`` and the ``buckets`` of all runs of words (two bytes each) of every
+    row, stored, so that counting and weighing do not scan the texts twice.
+
+    Null texts count as empty. Other columns are ignored and repeated rows are kept.
+    """
+    if buckets > 1 << 16:
+        raise ValueError("bucket numbers have two bytes")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(1).to_pylist()
+            start = size = 0
+            for end, text in enumerate(texts, 1):
+                size += len(text or "")
+                if size < _SLICE and end < len(texts):
+                    continue
+                words, runs = run_checksums(texts[start:end], longest)
+                found = [(text_of, (sums % buckets).astype(np.uint16)) for text_of, sums in runs]
+                text_of = np.concatenate([t for t, _ in found] or [np.empty(0, np.int64)])
+                by_text = np.concatenate([b for _, b in found] or [np.empty(0, np.uint16)])[np.argsort(text_of, kind="stable")]
+                ends = np.bincount(text_of, minlength=end - start).cumsum()
+                listed = [part.tobytes() for part in np.split(by_text, ends[:-1])]
+                columns = [batch.column(0).slice(start, end - start), pa.array(words), pa.array(listed, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "buckets"])
+                start, size = end, 0
+
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    return cut_lineage(rows.mapInArrow(run, "doc_id long, n_words long, buckets binary"))
 
 
-def bucket_counts(texts: DataFrame, text_col: str = "text", buckets: int = 10_000, longest: int = 2) -> np.ndarray:
-    """How many runs of words of all texts fall into each bucket.
+def bucket_counts(features: DataFrame, buckets: int = 10_000) -> np.ndarray:
+    """How many runs of words of all rows of ``feature_buckets`` fall into each bucket.
 
     Every task adds up its own, so the driver gets one row for each bucket.
     """
@@ -110,14 +133,13 @@ def bucket_counts(texts: DataFrame, text_col: str = "text", buckets: int = 10_00
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(buckets, np.int64)
         for batch in batches:
-            for _, part in _slices(batch, 0):
-                for _, sums in run_checksums(part, longest)[1]:
-                    counts += np.bincount(sums % buckets, minlength=buckets)
+            for listed in batch.column(0).to_pylist():
+                counts += np.bincount(np.frombuffer(listed, np.uint16), minlength=buckets)
         held = counts.nonzero()[0]
         yield pa.RecordBatch.from_arrays([pa.array(held.astype(np.int32)), pa.array(counts[held])], ["bucket", "n"])
 
     counts = np.zeros(buckets, np.int64)
-    for row in texts.select(F.col(text_col)).mapInArrow(run, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).collect():
+    for row in features.select("buckets").mapInArrow(run, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).collect():
         counts[row.bucket] = row.n
     return counts
 
@@ -130,24 +152,18 @@ def bucket_gains(corpus: np.ndarray, target: np.ndarray) -> np.ndarray:
     return np.floor(1000 * np.log(ratio)).astype(np.int64)
 
 
-def weigh(docs: DataFrame, gains: np.ndarray, id_col: str = "doc_id", text_col: str = "text", longest: int = 2) -> DataFrame:
-    """``doc_id``, ``n_words``, ``n_features`` and ``weight`` of every row: the mean
-    gain of its runs of words, rounded down, or 0 without any."""
+def weigh(features: DataFrame, gains: np.ndarray) -> DataFrame:
+    """``doc_id``, ``n_words``, ``n_features`` and ``weight`` of every row of ``feature_buckets``:
+    the mean gain of its runs of words, rounded down, or 0 without any."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start, part in _slices(batch, 1):
-                words, runs = run_checksums(part, longest)
-                features, gained = np.zeros((2, len(part)), np.int64)
-                for text_of, sums in runs:
-                    features += np.bincount(text_of, minlength=len(part))
-                    # whole numbers this small are exact in doubles
-                    gained += np.bincount(text_of, gains[sums % len(gains)], len(part)).astype(np.int64)
-                columns = [batch.column(0).slice(start, len(part)), *map(pa.array, (words, features, gained // np.maximum(features, 1)))]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "n_features", "weight"])
+    @F.pandas_udf("long")
+    def weight(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for lists in batches:
+            found = (gains[np.frombuffer(listed, np.uint16)] for listed in lists)
+            yield pd.Series([g.sum() // max(len(g), 1) for g in found], dtype="int64")
 
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(run, "doc_id long, n_words long, n_features long, weight long")
+    size = (F.octet_length("buckets") / 2).cast("long")
+    return features.select("doc_id", "n_words", size.alias("n_features"), weight("buckets").alias("weight"))
 
 
 def gumbel_noise(key: Column, seed: int) -> Column:

@@ -72,9 +72,9 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def target_like_sample(spark: SparkSession, folder: str) -> DataFrame:
     """A quarter of the documents of 20 words or more, drawn for words like those of ``benchmark``."""
-    docs = _documents(spark, folder)
-    target = importance.bucket_counts(spark.read.parquet(f"{folder}/benchmark.parquet"))
-    gains = importance.bucket_gains(importance.bucket_counts(docs), target)
+    docs = importance.feature_buckets(_documents(spark, folder))
+    target = importance.feature_buckets(spark.read.parquet(f"{folder}/benchmark.parquet").withColumn("doc_id", F.lit(None)))
+    gains = importance.bucket_gains(importance.bucket_counts(docs), importance.bucket_counts(target))
     drawn = importance.draw(importance.weigh(docs, gains), percent=25, least_words=20, seed=7)
     return drawn.select("doc_id", "n_features", "weight", "score", "rank")
 

@@ -71,16 +71,17 @@ def test_sample_equals_plain_computation(spark, percent, least):
     docs |= {400: None, 401: "", 402: "the of " * 50_000, 403: "!!", 404: docs[7]}
     target = ["alpha beta", "x1 x1 Alpha", None]
     table = spark.createDataFrame([(i, t, 1, 2) for i, t in docs.items()], "doc_id long, text string, score int, before int")
-    gains = importance.bucket_gains(
-        importance.bucket_counts(table), importance.bucket_counts(spark.createDataFrame([(t,) for t in target], "text string"))
-    )
-    drawn = importance.draw(importance.weigh(table, gains), percent, least)
+    found = importance.feature_buckets(table)
+    wanted = importance.feature_buckets(spark.createDataFrame([(1, t) for t in target], "doc_id long, text string"))
+    gains = importance.bucket_gains(importance.bucket_counts(found), importance.bucket_counts(wanted))
+    drawn = importance.draw(importance.weigh(found, gains), percent, least)
     assert {r.doc_id: (r.n_features, r.weight, r.score, r["rank"]) for r in drawn.collect()} == sample(docs, target, percent, least)
 
 
 def test_empty_and_repeated_rows(spark):
     docs = spark.createDataFrame([(1, "a b c"), (1, "a b c"), (None, "a b"), (None, None)], "doc_id long, text string")
-    gains = importance.bucket_gains(importance.bucket_counts(docs), importance.bucket_counts(docs.limit(0)))
-    drawn = importance.draw(importance.weigh(docs, gains), 100, least_words=0).collect()
+    found, none = importance.feature_buckets(docs), importance.feature_buckets(docs.limit(0))
+    gains = importance.bucket_gains(importance.bucket_counts(found), importance.bucket_counts(none))
+    drawn = importance.draw(importance.weigh(found, gains), 100, least_words=0).collect()
     assert sorted(r["rank"] for r in drawn) == [1, 2, 3, 4]
-    assert importance.draw(importance.weigh(docs.limit(0), gains), 100).count() == 0
+    assert importance.draw(importance.weigh(none, gains), 100).count() == 0
