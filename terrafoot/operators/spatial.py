@@ -1,9 +1,10 @@
 """Distributed spatial primitives: candidate pairs and overlap areas.
 
 * ``grid_pairs``: theta spatial join as one equi-join on grid cells. Each side
-  explodes its bounding box into the cells it covers; a pair is kept only in
-  the one cell that holds the lower-left corner of the two boxes' common box,
-  so no pair is produced twice and no ``distinct`` is needed.
+  explodes its bounding box into the cells it covers, of a size that suits the
+  larger of the two boxes; a pair is kept only in the one cell that holds the
+  lower-left corner of the two boxes' common box, so no pair is produced twice
+  and no ``distinct`` is needed.
 * ``overlap_measures``: exact area of A ∩ B for many pairs at once, with no
   polygon clipping. With every ring oriented interior-left, the indicator of
   a polygon along a vertical line is a signed sum of steps at its edges, so
@@ -19,6 +20,8 @@ to them, so a building near many PoIs is not written once per pair.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +32,9 @@ from terrafoot.session import cut_lineage, spread
 # Grid cell of the spatial joins, in degrees (about 200 m: a few PoIs wide).
 CELL_DEG = 0.002
 
+# A box that covers more cells than this in one direction uses cells this many times wider.
+GROWTH = 8
+
 # Relative tolerance below which an intersection area counts as zero.
 AREA_EPS = 1e-9
 
@@ -43,11 +49,23 @@ def bbox_columns(prefix: str, geom: Column) -> list[Column]:
     ]
 
 
-def _cells(df: DataFrame, prefix: str, cell: float) -> DataFrame:
-    return (
-        df.withColumn("_cx", F.explode(F.sequence(F.floor(F.col(f"{prefix}minx") / cell), F.floor(F.col(f"{prefix}maxx") / cell))))
-        .withColumn("_cy", F.explode(F.sequence(F.floor(F.col(f"{prefix}miny") / cell), F.floor(F.col(f"{prefix}maxy") / cell))))
-    )
+def _level(prefix: str, cell: float) -> Column:
+    """How often the cell has to grow before the box spans at most ``GROWTH`` of them."""
+    span = F.greatest(F.col(f"{prefix}maxx") - F.col(f"{prefix}minx"), F.col(f"{prefix}maxy") - F.col(f"{prefix}miny"))
+    return F.greatest(F.lit(0), F.ceil(F.log(F.greatest(span / cell, F.lit(1.0))) / math.log(GROWTH)) - 1).cast("int")
+
+
+def _cells(df: DataFrame, prefix: str, cell: float, others: list[int]) -> DataFrame:
+    """One row per cell covered: cells of the box's own level, and of each larger
+    level that boxes of the other side have."""
+    level, own = F.col("_level"), f"{prefix}level"
+    size = F.lit(cell) * F.pow(F.lit(float(GROWTH)), level)
+    larger = F.filter(F.array(*[F.lit(k) for k in others]).cast("array<int>"), lambda k: k > F.col(own))
+    out = df.withColumn(own, _level(prefix, cell)).withColumn("_level", F.explode(F.concat(F.array(own), larger)))
+    for axis in "xy":
+        first, last = (F.floor(F.col(f"{prefix}{end}{axis}") / size) for end in ("min", "max"))
+        out = out.withColumn(f"_c{axis}", F.explode(F.sequence(first, last)))
+    return out
 
 
 def grid_pairs(left: DataFrame, right: DataFrame, cell: float = CELL_DEG, margin: float = 0.0) -> DataFrame:
@@ -56,27 +74,36 @@ def grid_pairs(left: DataFrame, right: DataFrame, cell: float = CELL_DEG, margin
     ``left`` carries ``l_minx, l_miny, l_maxx, l_maxy``; ``right`` carries
     ``r_...`` likewise. ``margin`` grows the left boxes first (a search
     distance in the boxes' unit). Column names of the two sides must differ.
+    Both sides are read twice, so they should be stored.
 
-    A box costs one row per cell it covers, so lines should come as single
-    segments: the box of a whole road covers far more cells than the road.
+    Two boxes meet in cells of the larger one's level. A box of any size covers at
+    most ``GROWTH + 1`` cells in each direction, so one wrong coordinate costs a few
+    rows, not millions. Lines should still come as single segments: the box of a
+    whole road meets far more than the road does.
     """
     if margin:
         left = left.withColumns({
             "l_minx": F.col("l_minx") - margin, "l_miny": F.col("l_miny") - margin,
             "l_maxx": F.col("l_maxx") + margin, "l_maxy": F.col("l_maxy") + margin,
         })
-    lc = _cells(left, "l_", cell)
-    rc = _cells(right, "r_", cell).withColumnRenamed("_cx", "_rcx").withColumnRenamed("_cy", "_rcy")
+    # a handful of small numbers: each level is eight times as wide as the one before
+    used = left.select(F.lit("l").alias("side"), _level("l_", cell).alias("level")).union(right.select(F.lit("r"), _level("r_", cell)))
+    levels = sorted((r.side, r.level) for r in used.distinct().collect() if r.level is not None)
+    lc = _cells(left, "l_", cell, [k for side, k in levels if side == "r"])
+    rc = _cells(right, "r_", cell, [k for side, k in levels if side == "l"])
+    rc = rc.withColumnsRenamed({"_level": "_rlevel", "_cx": "_rcx", "_cy": "_rcy"})
     meet = (
         (F.col("l_minx") <= F.col("r_maxx")) & (F.col("r_minx") <= F.col("l_maxx"))
         & (F.col("l_miny") <= F.col("r_maxy")) & (F.col("r_miny") <= F.col("l_maxy"))
     )
+    size = F.lit(cell) * F.pow(F.lit(float(GROWTH)), F.col("_level"))
     home = (
-        (F.floor(F.greatest("l_minx", "r_minx") / cell) == F.col("_cx"))
-        & (F.floor(F.greatest("l_miny", "r_miny") / cell) == F.col("_cy"))
+        (F.floor(F.greatest("l_minx", "r_minx") / size) == F.col("_cx"))
+        & (F.floor(F.greatest("l_miny", "r_miny") / size) == F.col("_cy"))
+        & (F.greatest("l_level", "r_level") == F.col("_level"))
     )
-    joined = lc.join(rc, (F.col("_cx") == F.col("_rcx")) & (F.col("_cy") == F.col("_rcy")))
-    return joined.where(meet & home).drop("_cx", "_cy", "_rcx", "_rcy")
+    joined = lc.join(rc, (F.col("_level") == F.col("_rlevel")) & (F.col("_cx") == F.col("_rcx")) & (F.col("_cy") == F.col("_rcy")))
+    return joined.where(meet & home).drop("_level", "_cx", "_cy", "_rlevel", "_rcx", "_rcy", "l_level", "r_level")
 
 
 def edge_list(rings: Column) -> Column:

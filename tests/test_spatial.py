@@ -15,7 +15,8 @@ from terrafoot.functions import rect, wkt
 from terrafoot.operators import spatial as S
 
 
-def test_grid_pairs_equal_brute_force(spark):
+@pytest.mark.parametrize("huge", [False, True])
+def test_grid_pairs_equal_brute_force(spark, huge):
     rnd = random.Random(7)
 
     def box(i):
@@ -28,6 +29,9 @@ def test_grid_pairs_equal_brute_force(spark):
     # a box sharing an edge exactly with another: closed boxes meet
     left.append((999, 0.5, 0.5, 0.6, 0.6))
     right.append((999, 0.6, 0.5, 0.7, 0.6))
+    if huge:  # boxes of every size, up to ones with a wrong corner far away
+        left += [(1000 + k, -(3.0**k), 0.2, 0.3, 0.2 + 4.0**k) for k in range(6)]
+        right += [(1000 + k, 0.4, 0.9 - 5.0**k, 0.4 + 2.0**k, 0.9) for k in range(6)]
     ldf = spark.createDataFrame(left, "lid int, l_minx double, l_miny double, l_maxx double, l_maxy double")
     rdf = spark.createDataFrame(right, "rid int, r_minx double, r_miny double, r_maxx double, r_maxy double")
     want = sorted(
@@ -38,6 +42,12 @@ def test_grid_pairs_equal_brute_force(spark):
     assert got == want
 
 
+def test_a_box_of_any_size_covers_few_cells(spark):
+    """A PoI whose first corner was typed as (0, 0)."""
+    boxes = spark.createDataFrame([(0.0, 0.0, 77.0, 28.0), (77.0, 28.0, 77.001, 28.001)], "l_minx double, l_miny double, l_maxx double, l_maxy double")
+    assert S._cells(boxes, "l_", S.CELL_DEG, [0, 5]).count() < 100
+
+
 def _star(rnd, cx, cy, n, r0, r1):
     """A simple star-shaped (often concave) ring around (cx, cy): one vertex
     per sector of 2π/n, so no angular gap reaches π when n >= 5."""
