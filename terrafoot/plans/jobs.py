@@ -455,11 +455,11 @@ def roads_within_buffer(spark: SparkSession, folder: str, metres: float = 10.0)
     return R.roads_within(pois(spark, folder), R.line_pieces(_osm(spark, folder)), metres)
 
 
-def _outline_points(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct outer-ring vertices of single-part PoIs per city, on the
+def _outline_points(valid: DataFrame) -> DataFrame:
+    """Distinct outer-ring vertices of all parts of PoIs per city, on the
     Albers plane in metres."""
-    p = pois(spark, folder).where(F.col("city_id").isNotNull() & (F.col("n_parts") == 1))
-    v = p.select(F.col("city_id"), F.explode(F.col("parts")[0][0]).alias("q")).distinct()
+    rings = F.flatten(F.transform("parts", lambda part: part[0]))
+    v = valid.where(F.col("city_id").isNotNull()).select("city_id", F.explode(rings).alias("q")).distinct()
     x, y = M.ALBERS.forward(F.col("q.x"), F.col("q.y"))
     return v.select("city_id", x.alias("x"), y.alias("y"))
 
@@ -468,4 +468,21 @@ def boundary_edges_fixed_alpha(spark: SparkSession, folder: str, r: float = 500.
     """Per city: points, boundary edges and their length for radius ``r`` metres."""
     from terrafoot.operators import boundary as Bd
 
-    return Bd.boundary_summary(_outline_points(spark, folder), "city_id", r)
+    return Bd.boundary_summary(_outline_points(pois(spark, folder).where("n_parts = 1")), "city_id", r)
+
+
+def boundary_polygon(spark: SparkSession, folder: str) -> DataFrame:
+    """Per city: one concave outline around all its PoIs, with the smallest radius that
+    keeps it in one piece around every point."""
+    from terrafoot.operators.outline import tightest_outline
+
+    points = cut_lineage(_outline_points(pois(spark, folder)))
+    lon, lat = M.ALBERS.inverse(F.col("p.x"), F.col("p.y"))
+    found = tightest_outline(points, "city_id").join(points.groupBy("city_id").agg(F.count(F.lit(1)).alias("n_points")), "city_id")
+    corners = found.select("*", F.posexplode_outer(F.arrays_zip(F.col("xs").alias("x"), F.col("ys").alias("y"))).alias("at", "p"))
+    # corner by corner, because the inverse projection is a long expression
+    corner = F.struct("at", lon.alias("x"), lat.alias("y"))
+    keys = ["city_id", "n_points", "radius_m", "area_m2", "perimeter_m"]
+    rings = corners.groupBy(*keys).agg(F.array_sort(F.collect_list(corner)).alias("ring"))
+    shape = F.array(F.array(F.transform("ring", lambda c: F.struct(c["x"].alias("x"), c["y"].alias("y")))))
+    return rings.select(*keys, F.when(F.col("radius_m").isNotNull(), wkt.to_wkt(shape)).alias("outline"))
