@@ -49,7 +49,7 @@ class Counts:
 @dataclass
 class Model:
     """``start`` (states), ``move`` (states x states) and ``emit`` (states x symbols).
-    Symbols are the frequent words in order, any other word, and the end."""
+    Symbols are the most frequent words in order, any other word, and the end."""
 
     start: np.ndarray
     move: np.ndarray
@@ -77,6 +77,11 @@ def _symbols(text: str | None, index: dict[bytes, int]) -> tuple[list[bytes], np
     return words, np.array([*[index.get(w, other) for w in words], other + 1], np.int64)
 
 
+def _emitted(symbols: np.ndarray, frequent: int, own: int) -> np.ndarray:
+    """The model's symbols: the first ``own`` of the ``frequent`` words, any other word, the end."""
+    return np.where(symbols > frequent, own + 1, np.minimum(symbols, own))
+
+
 def _blocks(symbols: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sequences cut into blocks: symbols (blocks x ``_BLOCK``), lengths, and the
     number of each block within its sequence."""
@@ -122,8 +127,9 @@ def log_likelihood(model: Model, symbols: list[np.ndarray]) -> np.ndarray:
     return total
 
 
-def _expected(model: Model, symbols: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Expected start, transition and emission counts; each block of a text counts as a sequence."""
+def _expected(model: Model, symbols: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+    """Expected start, transition and emission counts, and the log10 probability of all
+    symbols; each block of a text counts as a sequence."""
     blocks, lengths, _ = _blocks(symbols)
     order = np.argsort(-lengths, kind="stable")
     blocks, lengths = blocks[order], lengths[order]
@@ -132,10 +138,12 @@ def _expected(model: Model, symbols: list[np.ndarray]) -> tuple[np.ndarray, np.n
     begin, states = model.start[:, None], len(model.start)
     symbol = np.concatenate([blocks[:n, t] for t, n in enumerate(active)])
     seen = np.split(np.take(model.emit, symbol, axis=1), np.cumsum(active)[:-1], axis=1)
-    forward, before = [], np.repeat(begin, len(blocks), axis=1)
+    forward, before, likely = [], np.repeat(begin, len(blocks), axis=1), 0.0
     for n, e in zip(active, seen, strict=True):
         here = (model.move.T @ before[:, :n]) * e
-        here /= here.sum(axis=0)
+        share = here.sum(axis=0)
+        likely += np.log10(share).sum()
+        here /= share
         forward.append(here)
         before = here
     move, held = np.zeros((states, states)), []
@@ -153,7 +161,7 @@ def _expected(model: Model, symbols: list[np.ndarray]) -> tuple[np.ndarray, np.n
     weight = np.concatenate(held[::-1], axis=1)
     emitted = np.array([np.bincount(symbol, w, model.emit.shape[1]) for w in weight])
     start = begin * after
-    return (start / start.sum(axis=0)).sum(axis=1), model.move * move, emitted
+    return (start / start.sum(axis=0)).sum(axis=1), model.move * move, emitted, likely
 
 
 def _slices(texts: Iterable, most: int = _SLICE) -> Iterator[list]:
@@ -169,62 +177,73 @@ def _slices(texts: Iterable, most: int = _SLICE) -> Iterator[list]:
         yield held
 
 
-def _coded(texts: DataFrame, counts: Counts) -> DataFrame:
-    """The symbols of every text as 32-bit numbers, stored for all rounds of training."""
+def _coded(texts: DataFrame, counts: Counts, own: int) -> DataFrame:
+    """The model's symbols of every text as 16-bit numbers, stored for all rounds of training."""
     index = {w: i for i, w in enumerate(counts.frequent)}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in _slices(batch.column(0).to_pylist()):
-                yield pa.RecordBatch.from_pydict({"symbols": pa.array([_symbols(t, index)[1].astype("<i4").tobytes() for t in part], pa.binary())})
+                found = (_emitted(_symbols(t, index)[1], len(index), own) for t in part)
+                yield pa.RecordBatch.from_pydict({"symbols": pa.array([s.astype("<u2").tobytes() for s in found], pa.binary())})
 
     return cut_lineage(texts.mapInArrow(run, "symbols binary"))
 
 
-def _improved(model: Model, coded: DataFrame, prior: np.ndarray) -> Model:
-    """One round of Baum-Welch over all texts: tasks count, Spark adds up."""
+def _improved(model: Model, coded: DataFrame, prior: np.ndarray) -> tuple[Model, float]:
+    """One round of Baum-Welch over all texts: tasks count, Spark adds up. Also the log10
+    probability of all symbols under the model before it."""
     states = len(model.start)
     columns = [f"w{k}" for k in range(states)]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        start, move, emit = np.zeros(states), np.zeros((states, states)), np.zeros(model.emit.shape)
+        start, move, emit, likely = np.zeros(states), np.zeros((states, states)), np.zeros(model.emit.shape), 0.0
         for batch in batches:
-            for part in _slices((np.frombuffer(b, "<i4") for b in batch["symbols"]), _TOKENS):
+            for part in _slices((np.frombuffer(b, "<u2").astype(np.int64) for b in batch["symbols"]), _TOKENS):
                 found = _expected(model, part)
-                start, move, emit = start + found[0], move + found[1], emit + found[2]
+                start, move, emit, likely = start + found[0], move + found[1], emit + found[2], likely + found[3]
         used = np.flatnonzero(emit.sum(axis=0))
-        row = np.concatenate([used, -1 - np.arange(states + 1)])
-        yield pd.DataFrame(np.vstack([emit[:, used].T, move, start]), columns=columns).assign(symbol=row)
+        row = np.concatenate([used, -1 - np.arange(states + 2)])
+        yield pd.DataFrame(np.vstack([emit[:, used].T, move, start, np.full(states, likely)]), columns=columns).assign(symbol=row)
 
     sums = (
         coded.mapInPandas(run, ", ".join(f"{c} double" for c in columns) + ", symbol long")
         .groupBy("symbol").agg(*[F.sum(c).alias(c) for c in columns])
         .toArrow()  # one row per symbol and state
     )
-    table = np.zeros((model.emit.shape[1] + states + 1, states))
+    table = np.zeros((model.emit.shape[1] + states + 2, states))
     table[sums["symbol"].to_numpy()] = np.column_stack([sums[c].to_numpy() for c in columns])
-    emit = table[: -states - 1].T + 10 * prior
+    emit = table[: -states - 2].T + 10 * prior
     move, start = table[[-1 - k for k in range(states)]] + 1, table[-1 - states] + 1
-    return Model(start / start.sum(), move / move.sum(axis=1, keepdims=True), emit / emit.sum(axis=1, keepdims=True))
+    improved = Model(start / start.sum(), move / move.sum(axis=1, keepdims=True), emit / emit.sum(axis=1, keepdims=True))
+    return improved, float(table[-states - 2, 0])
 
 
-def train(texts: DataFrame, counts: Counts, text_col: str = "text", states: int = 8, rounds: int = 13) -> Model:
-    """Trains the hidden states; each of the ``rounds`` counts over all of ``texts``.
+def train(
+    texts: DataFrame, counts: Counts, text_col: str = "text", states: int = 8, own: int = 1 << 15, rounds: int = 13, rise: float = 5e-4
+) -> Model:
+    """Trains the hidden states. Every round counts over all of ``texts``; after ``rounds``, or
+    once the log10 probability of a token rises by less than ``rise``, training ends.
 
-    Words never leave a state without probability: each keeps a small share of its
-    overall frequency.
+    The ``own`` most frequent words are emitted one by one, all others as a class. Words
+    never leave a state without probability: each keeps a small share of its overall frequency.
     """
-    other = counts.words - sum(counts.frequent.values())
-    prior = np.array([*counts.frequent.values(), other, counts.texts], float) + 1
+    if own > (1 << 16) - 2:
+        raise ValueError("symbols have two bytes")
+    single = list(counts.frequent.values())[:own]
+    prior = np.array([*single, counts.words - sum(single), counts.texts], float) + 1
     prior /= prior.sum()
     noise = np.random.default_rng(0).gamma(2.0, size=(states, len(prior)))
     emit = prior * noise / (prior * noise).sum(axis=1, keepdims=True)
     model = Model(np.full(states, 1 / states), 0.9 * np.eye(states) + 0.1 / states, emit)
     if not counts.texts:
         return model
-    coded = _coded(texts.select(text_col), counts)
+    coded, before = _coded(texts.select(text_col), counts, len(single)), -math.inf
     for _ in range(rounds):
-        model = _improved(model, coded, prior)
+        model, likely = _improved(model, coded, prior)
+        if likely - before < rise * counts.tokens:
+            break
+        before = likely
     return model
 
 
@@ -239,8 +258,12 @@ def score(docs: DataFrame, counts: Counts, model: Model, id_col: str = "doc_id",
     index = {w: i for i, w in enumerate(counts.frequent)}
     add_one = np.log10(np.array([*counts.frequent.values(), 0, counts.texts], float) + 1)
     all_base = math.log10(counts.tokens + counts.types + 1)
-    rare_types = counts.types - len(index) - (counts.texts > 0)
-    rare_base = math.log10(counts.words - sum(counts.frequent.values()) + rare_types + 1)
+    # a word of the class has the class's probability times its own share of the class
+    own = model.emit.shape[1] - 2
+    class_types = counts.types - own - (counts.texts > 0)
+    class_base = math.log10(counts.words - sum(list(counts.frequent.values())[:own]) + class_types + 1)
+    class_share = np.where(np.arange(len(add_one)) < own, 0.0, add_one - class_base)
+    class_share[-1] = 0.0  # the end
     other, end_unknown = len(index), int(counts.texts == 0)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -248,7 +271,7 @@ def score(docs: DataFrame, counts: Counts, model: Model, id_col: str = "doc_id",
             texts, at = batch.column(1).to_pylist(), 0
             for part in _slices(texts):
                 found = [_symbols(t, index) for t in part]
-                likely = log_likelihood(model, [s for _, s in found])
+                likely = log_likelihood(model, [_emitted(s, other, own) for _, s in found])
                 rare = [[words[i] for i in np.flatnonzero(s == other)] for words, s in found]
                 n_rare = np.array([len(r) for r in rare])
                 words = pa.array(rare, pa.list_(pa.binary())).cast(pa.list_(pa.string()))
@@ -258,7 +281,7 @@ def score(docs: DataFrame, counts: Counts, model: Model, id_col: str = "doc_id",
                     "n_tokens": pa.array([len(s) for _, s in found], pa.int64()),
                     "n_frequent": pa.array([len(s) for _, s in found] - n_rare - end_unknown, pa.int64()),
                     "base": pa.array([add_one[s].sum() - len(s) * all_base for _, s in found]),
-                    "model": pa.array(likely - n_rare * rare_base),
+                    "model": pa.array(likely + [class_share[s].sum() for _, s in found]),
                     "rare": words,
                 }
                 at += len(part)

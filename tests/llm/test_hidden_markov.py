@@ -80,12 +80,13 @@ def test_scores(spark):
     assert sum(r.score for r in known) > sum(r.base_score for r in known) + 5 * len(known)
 
 
-def test_every_word_has_one_share(spark):
+@pytest.mark.parametrize("own", [0, 1, 3])
+def test_every_word_has_one_share(spark, own):
     """Probabilities of all one-word texts, an unseen word and the empty text add up
     to that of ending within one word."""
     learned = spark.createDataFrame([("a b c d a b a",), ("c d e",)], "text string")
-    counts = count_words(learned, frequent=2)
-    model = train(learned, counts, states=2, rounds=2)
+    counts = count_words(learned, frequent=3)
+    model = train(learned, counts, states=2, own=own, rounds=2)
     docs = spark.createDataFrame(list(enumerate("abcde?")), "doc_id long, text string")
     total = sum(10**r.score for r in score(docs, counts, model).collect())
     end, words = model.emit[:, -1], model.emit[:, :-1].sum(axis=1)
@@ -108,6 +109,6 @@ def test_every_round_counts_all_texts(spark):
     counts = count_words(learned)
     before, after = (train(learned, counts, states=3, rounds=n) for n in (2, 3))
     index = {w: i for i, w in enumerate(counts.frequent)}
-    start, move, _ = _expected(before, [_symbols(t, index)[1] for t in texts])
+    start, move, *_ = _expected(before, [_symbols(t, index)[1] for t in texts])
     assert np.allclose(after.start, (start + 1) / (start + 1).sum())
     assert np.allclose(after.move, (move + 1) / (move + 1).sum(axis=1, keepdims=True))
