@@ -137,7 +137,8 @@ def _pairs(kept: DataFrame, groups: DataFrame) -> DataFrame:
     """
     names = ["lang", "source", "rare", "held", "terms"]
     one = groups.select(*names)
-    other = groups.select("lang", *[F.col(c).alias(f"other_{c}") for c in names[1:]])
+    # sources of one language are few, but may hold most rows: they go to the rows, not the rows to one task
+    other = _sized(groups.select("lang", *[F.col(c).alias(f"other_{c}") for c in names[1:]]))
     levels = kept.groupBy("lang", "source", "share").agg(F.count(F.lit(1)).alias("n"))
     one_sided = (
         levels.join(other, "lang").where("source <> other_source").groupBy("lang", "source", "other_source")
