@@ -205,5 +205,5 @@ def divergence(docs: DataFrame, least_texts: int = 10, top: int = 10) -> DataFra
     """``audit`` of a table with ``lang``, ``source`` and ``text``. The terms found are written
     below the checkpoint folder, so that later steps read only the columns they need."""
     folder = job_dir(docs.sparkSession, "terms")
-    count_terms(docs).write.parquet(folder)
+    count_terms(docs).write.option("compression", "zstd").parquet(folder)
     return audit(docs.sparkSession.read.parquet(folder), _named(docs, "lang", "source"), F.xxhash64("term"), least_texts, top)
