@@ -435,6 +435,15 @@ def poi_latest_upsert(spark: SparkSession, folder: str, target: str | None = Non
     return U.read_table(spark, U.upsert_batches(spark, _raw(spark, folder), target))
 
 
+def poi_footprint_incremental(spark: SparkSession, folder: str, target: str | None = None, days: int | None = None) -> DataFrame:
+    """Footprint of every PoI's newest version, kept in ``target``: a run derives
+    only the PoIs that batches not yet finished there have changed."""
+    from terrafoot.plans import incremental
+
+    osm = _osm(spark, folder)
+    return incremental.update(_raw(spark, folder), lambda p: FP.footprints(p, osm), target or job_dir(spark, "footprints"), days)
+
+
 def poi_stream_latest(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The PoI table read as a stream; newest version per poi_id. A run on the
     ``target`` of an earlier one reads only files that are new since."""
