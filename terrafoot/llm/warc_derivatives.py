@@ -13,6 +13,7 @@ import html
 import json
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -26,9 +27,13 @@ _BREAKS = re.compile(
     re.I,
 )
 _TAG = re.compile(r"</?[a-z!?][^>]*>", re.I)
-_TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
-_LINK = re.compile(r"""<a\s[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
+_TITLE = re.compile(r"<title\b[^>]*>", re.I)
+_TITLE_END = re.compile(r"</title", re.I)
+_ANCHOR = re.compile(r"<a\s", re.I)
+_HREF = re.compile(r"\bhref\s*=\s*", re.I)
+_VALUE = re.compile(r""""([^"]*)"|'([^']*)'|([^\s>"']+)""")
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w.:-]+)""", re.I)
+_TEXTUAL = re.compile(r"\Z|text/|application/(?:xhtml\+)?xml\Z")  # no type counts as a page
 _BLANK = re.compile(r"[^\S\n]+")
 
 SCHEMA = "record_id string, warc_type string, refers_to string, target_uri string, headers map<string,string>, block string"
@@ -36,14 +41,81 @@ SCHEMA = "record_id string, warc_type string, refers_to string, target_uri strin
 
 def page_text(page: str) -> str:
     """Visible text of a page: one line per block, no blank lines."""
-    text = html.unescape(_TAG.sub("", _BREAKS.sub("\n", _HIDDEN.sub(" ", page))))
+    page = _HIDDEN.sub(" ", page)
+    end = page.rfind(">") + 1  # no tag closes after it, so none is looked for there
+    text = html.unescape(_TAG.sub("", _BREAKS.sub("\n", page[:end])) + page[end:])
     return "\n".join(line for part in _BLANK.sub(" ", text).split("\n") if (line := part.strip()))
 
 
-def _headers(lines: bytes) -> tuple[str, dict[str, str]]:
-    """First line and named fields of a header; folded lines continue the field before them."""
+def page_title(page: str) -> str | None:
+    opened = _TITLE.search(page, 0, page.rfind(">") + 1)
+    closed = opened and _TITLE_END.search(page, opened.end())
+    return html.unescape(page[opened.end() : closed.start()]).strip() if closed else None
+
+
+def page_links(page: str) -> list[str]:
+    """Targets of a page's links in their order. Reads each part of the page once."""
+    links, at, end = [], 0, -1
+    while anchor := _ANCHOR.search(page, at):
+        at = anchor.end()
+        if end < at - 1:
+            end = page.find(">", at - 1)
+            end = len(page) if end < 0 else end
+        name = _HREF.search(page, at, end)
+        value = name and _VALUE.match(page, name.end())
+        if value:
+            links.append(html.unescape(next(filter(None, value.groups()), "")))
+        at = value.end() if value else max(at, end)
+    return links
+
+
+def _unchunked(body: bytes) -> bytes:
+    """The body without chunk sizes; what does not follow the chunked form stays as it is."""
+    parts, at = [], 0
+    while (end := body.find(b"\r\n", at, at + 1024)) >= 0:
+        try:
+            size = int(body[at:end].partition(b";")[0], 16)
+        except ValueError:
+            break
+        if size <= 0:
+            return b"".join(parts)
+        parts.append(body[end + 2 : end + 2 + size])
+        at = end + 4 + size
+    return b"".join(parts) if parts else body
+
+
+def _unpacked(body: bytes, encodings: str) -> bytes | None:
+    """The body before its content encodings; as much as a damaged one gives, None for unknown encodings."""
+    for encoding in reversed([e.strip().lower() for e in encodings.split(",") if e.strip()]):
+        if encoding in ("gzip", "x-gzip", "deflate"):
+            raw = encoding == "deflate" and body[:1] and (body[0] & 15 != 8 or int.from_bytes(body[:2]) % 31)
+            unpack, parts = zlib.decompressobj(-15 if raw else 47), []
+            try:
+                for at in range(0, len(body), 1 << 14):
+                    parts.append(unpack.decompress(body[at : at + (1 << 14)]))
+            except zlib.error:
+                if not parts:  # named, but not applied: some servers do that
+                    continue
+            body = b"".join(parts)
+        elif encoding != "identity":
+            return None
+    return body
+
+
+def _headers(lines: bytes) -> tuple[str, dict[str, str | list[str]]]:
+    """First line and named fields of a header; folded lines continue the field before them.
+    A field that is repeated holds the list of its values."""
     first, *rest = re.sub(r"\r?\n[ \t]+", " ", lines.decode("utf-8", "replace")).splitlines() or [""]
-    return first, {k.strip(): v.strip() for k, _, v in (line.partition(":") for line in rest) if k.strip()}
+    fields: dict[str, list[str]] = {}
+    for name, _, value in (line.partition(":") for line in rest):
+        if name.strip():
+            fields.setdefault(name.strip(), []).append(value.strip())
+    return first, {name: values if len(values) > 1 else values[0] for name, values in fields.items()}
+
+
+def _by_name(fields: dict[str, str | list[str]]) -> dict[str, str]:
+    """Fields by lower-cased name; repeated values are joined by commas."""
+    return {name.lower(): value if isinstance(value, str) else ", ".join(value) for name, value in fields.items()}
 
 
 def _digest(data: bytes) -> str:
@@ -53,34 +125,41 @@ def _digest(data: bytes) -> str:
 def _derive(record: bytes) -> list[tuple]:
     head, _, block = record.partition(b"\r\n\r\n")
     version, source = _headers(head)
-    known = {k.lower(): v for k, v in source.items()}
+    known = _by_name(source)
     if not version.startswith("WARC/") or known.get("warc-type") != "response" or "warc-record-id" not in known:
         return []
     if known.get("content-length", "").isdigit():
         block = block[: int(known["content-length"])]
     http_head, _, body = block.partition(b"\r\n\r\n")
     status, fields = _headers(http_head)
-    charset = _CHARSET.search({k.lower(): v for k, v in fields.items()}.get("content-type", "")) or _CHARSET.search(body[:2048].decode("latin-1"))
-    try:
-        page = body.decode(charset[1] if charset else "utf-8", "replace")
-    except LookupError:
-        page = body.decode("utf-8", "replace")
+    http = _by_name(fields)
+    if "chunked" in http.get("transfer-encoding", "").lower():
+        body = _unchunked(body)
+    media = http.get("content-type", "text/html").partition(";")[0].strip().lower()
+    content = _unpacked(body, http.get("content-encoding", "")) if _TEXTUAL.match(media) else None
+    page = None
+    if content is not None:
+        charset = _CHARSET.search(http.get("content-type", "")) or _CHARSET.search(content[:2048].decode("latin-1"))
+        try:
+            page = content.decode(charset[1] if charset else "utf-8", "replace")
+        except LookupError:
+            page = content.decode("utf-8", "replace")
+    marked = page if page is not None and media != "text/plain" else ""
 
-    title = _TITLE.search(page)
     metadata = {
         "warc-headers": source,
         "http-status": status,
         "http-headers": fields,
         "payload-digest": known.get("warc-payload-digest") or _digest(body),
         "payload-length": len(body),
-        "title": html.unescape(title[1]).strip() if title else None,
-        "links": [html.unescape(next(filter(None, found), "")) for found in _LINK.findall(page)],
+        "title": page_title(marked),
+        "links": page_links(marked),
     }
+    blocks = [("metadata", "application/json", json.dumps(metadata, ensure_ascii=False))]
+    if page is not None:
+        blocks.append(("conversion", "text/plain; charset=utf-8", page if media == "text/plain" else page_text(page)))
     made = []
-    for kind, media, text in (
-        ("metadata", "application/json", json.dumps(metadata, ensure_ascii=False)),
-        ("conversion", "text/plain; charset=utf-8", page_text(page)),
-    ):
+    for kind, form, text in blocks:
         data = text.encode("utf-8", "replace")
         # named after the source, so that a repeated run gives the same ids
         own = f"<{uuid.uuid5(uuid.NAMESPACE_URL, known['warc-record-id'] + kind).urn}>"
@@ -91,7 +170,7 @@ def _derive(record: bytes) -> list[tuple]:
             "WARC-Target-URI": known.get("warc-target-uri"),
             "WARC-Date": known.get("warc-date"),
             "WARC-Block-Digest": _digest(data),
-            "Content-Type": media,
+            "Content-Type": form,
             "Content-Length": str(len(data)),
         }
         headers = {k: v for k, v in headers.items() if v is not None}
@@ -102,6 +181,9 @@ def _derive(record: bytes) -> list[tuple]:
 def derivatives(responses: DataFrame, record_col: str = "record") -> DataFrame:
     """The two records derived from each response record (bytes) in ``record_col``.
 
+    Chunked and compressed bodies (gzip, deflate) are decoded first. Images and other
+    types without text, and bodies in an unknown encoding, give a metadata record only.
+
     Null rows, records of other types and records without an id have no derivatives. A
     response without a body gives a metadata record and an empty text. Repeated
     responses give repeated records with the same ids; other columns are ignored.

@@ -1,12 +1,15 @@
 """Records derived from response records that are made up for the test."""
 
 import base64
+import gzip
 import hashlib
 import json
+import time
+import zlib
 
 import pytest
 
-from terrafoot.llm.warc_derivatives import derivatives, page_text, serialized
+from terrafoot.llm.warc_derivatives import derivatives, page_links, page_text, page_title, serialized
 
 PAGE = (
     '<html><head><title>A &amp; B</title><style>p{}</style><script>var t="</p>";</script></head><body><!-- ad -->'
@@ -57,3 +60,36 @@ def test_links_headers_and_digests(spark):
         assert fields["WARC-Refers-To"] == row.refers_to and fields["WARC-Target-URI"] == row.target_uri
     assert len({r.record_id for r in rows.values()}) == len(rows)
     assert derivatives(spark.createDataFrame([], "record binary")).count() == 0
+
+
+def test_encoded_bodies_repeated_headers_and_images(spark):
+    def http(number, fields, body):
+        return response(b"", number).partition(b"Content-Length")[0] + b"\r\nHTTP/1.1 200 OK\r\n" + fields + b"\r\n\r\n" + body
+
+    packed, raw = gzip.compress(PAGE.encode()), zlib.compressobj(wbits=-15)
+    chunks = b"".join(b"%x;a=b\r\n%s\r\n" % (len(packed[i : i + 50]), packed[i : i + 50]) for i in range(0, len(packed), 50)) + b"0\r\n\r\n"
+    bodies = {
+        1: (b"Content-Encoding: gzip\r\nSet-Cookie: a\r\nSet-Cookie: b", packed),
+        2: (b"Content-Encoding: gzip\r\nTransfer-Encoding: chunked", chunks),
+        3: (b"Content-Encoding: deflate", zlib.compress(PAGE.encode())),
+        4: (b"Content-Encoding: deflate", raw.compress(PAGE.encode()) + raw.flush()),
+        5: (b"Content-Encoding: gzip", PAGE.encode()),  # named, but not applied
+        6: (b"Content-Type: image/png", b"\x89PNG<a href=x>"),
+        7: (b"Content-Encoding: unheard-of", b"??"),
+        8: (b"Content-Type: text/plain", b"1 <b> 2\n\n3"),
+    }
+    rows = derivatives(spark.createDataFrame([(http(n, *parts),) for n, parts in bodies.items()], "record binary")).collect()
+    texts = {int(r.refers_to[10:-1]): r.block for r in rows if r.warc_type == "conversion"}
+    assert texts == {n: page_text(PAGE) for n in range(1, 6)} | {8: "1 <b> 2\n\n3"}
+    about = {int(r.refers_to[10:-1]): json.loads(r.block) for r in rows if r.warc_type == "metadata"}
+    assert set(about) == set(bodies) and about[1]["http-headers"]["Set-Cookie"] == ["a", "b"]
+    assert about[2]["payload-length"] == len(packed) and about[6]["links"] == []
+
+
+@pytest.mark.parametrize("part", ["<a ", "<title>", "<title ", "<p ", "<a href=x ", "<a href='", "<!-", "</"])
+@pytest.mark.parametrize("end", ["", ">"])
+def test_markup_that_never_closes_takes_little_time(part, end):
+    page = part * (1_000_000 // len(part)) + end
+    start = time.process_time()
+    page_text(page), page_title(page), page_links(page)
+    assert time.process_time() - start < 5
