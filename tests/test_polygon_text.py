@@ -1,5 +1,4 @@
 import pyarrow as pa
-import pytest
 
 from terrafoot.functions.polygon_text import checked
 
@@ -36,7 +35,7 @@ def test_every_text_of_a_batch_gets_its_own_reason():
 
 def test_numbers_may_be_written_in_any_form():
     (shape,) = checked(pa.array(["POLYGON ((.5 1e-3, +4. -0.25, 4E0 4, .5 1e-3))"])).field("parts").to_pylist()
-    assert [(q["x"], q["y"]) for q in shape[0][0]] == pytest.approx([(0.5, 0.001), (4, -0.25), (4, 4), (0.5, 0.001)])
+    assert [(q["x"], q["y"]) for q in shape[0][0]] == [(0.5, 0.001), (4, -0.25), (4, 4), (0.5, 0.001)]
 
 
 def test_a_batch_may_hold_no_polygon_at_all():
