@@ -6,14 +6,9 @@ long as what is left stays in one piece and holds every point. The radius at whi
 carving has to stop is the outline's radius: cells with larger circles that can be
 reached from outside are open, everything else is filled, enclosed gaps included.
 
-Carving needs the points at the edge and the wide cells only. So cells are first found
-in small tiles, up to a radius R, from all points within 2R. A point surrounded by such
-cells is finished: it lies on no wider circle. The next tiles are four times as wide, and
-hold just the unfinished points and their neighbours, which are enough to tell whether a
-circle is empty. When every group is small, one task per group carves it.
-
-All cells at a point are found at once: inversion at the point turns circles through it
-into lines, and the cells into the edges of a convex hull.
+Carving needs the points at the edge and the wide cells only, which ``operators.cells``
+finds with circles four times as wide each time. When few points are left in every group,
+one task per group carves it. Narrower cells are looked for only in groups that need them.
 """
 
 from __future__ import annotations
@@ -27,42 +22,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from terrafoot.functions.stars import near, stars
+from terrafoot.operators.cells import START_M, STEP, cells_between, unfinished
 from terrafoot.session import cut_lineage
 
 Cell = tuple[float, list[int]]  # radius of the circle; its points, counter-clockwise
 
-# Directions closer than this are equal: the points lie on one circle, or on one line.
-ANGLE_EPS = 1e-9
-_START_M, _STEP = 64.0, 4
-
-
-def cells_at(dx: np.ndarray, dy: np.ndarray) -> tuple[list[Cell], int | None]:
-    """The Delaunay cells at a point, given all others relative to it, and the point that
-    follows it on the convex hull if it is on it. A cell lists the other points only."""
-    square = dx * dx + dy * dy
-    u = (dx + 1j * dy) / square
-    start = at = int(np.argmin(square))
-    heading = u[start] * 1j
-    cells, after = [], None
-    for _ in range(len(u)):  # the hull has no more edges than points
-        way = u - u[at]
-        way[at] = 1
-        turn = np.angle(way / heading) % (2 * np.pi)
-        turn[turn > 2 * np.pi - ANGLE_EPS] = 0
-        turn[at] = np.inf
-        line = np.flatnonzero(turn <= turn.min() + ANGLE_EPS)
-        line = line[np.argsort(np.abs(way[line]))]
-        last = int(line[-1])
-        cross = (u[at].conjugate() * u[last]).imag
-        if cross > ANGLE_EPS * abs(u[at]) * abs(u[last]):
-            cells.append((abs(way[last]) / (2 * cross), [at, *line.tolist()]))
-        else:
-            after = last  # no circle on this side: it is outside
-        heading, at = way[last], last
-        if at == start:
-            break
-    return cells, after
-
 
 def carve(hull: dict[int, int], cells: Iterable[Cell], least: float = 0.0) -> tuple[float, dict[int, int]] | None:
     """The radius at which carving stops, and the outline as the point after each point.
@@ -101,42 +66,6 @@ def carve(hull: dict[int, int], cells: Iterable[Cell], least: float = 0.0) -> tu
     return None
 
 
-def _widened(points: DataFrame, before: float, radius: float) -> DataFrame:
-    """Cells with a radius over ``before``, up to ``radius``, and the points that wider cells need.
-
-    ``points``: g, x, y, open. Rows of the result: g, radius (null for a point), xs, ys, open."""
-    side = 4 * radius
-
-    def stars(key: tuple, tile: pd.DataFrame) -> pd.DataFrame:
-        x, y = tile["x"].to_numpy(), tile["y"].to_numpy()
-        own = tile["open"].to_numpy() & (np.floor(x / side) == key[1]) & (np.floor(y / side) == key[2])
-        rows, kept = [], set()
-        for p in np.flatnonzero(own):
-            near = np.flatnonzero((np.abs(x - x[p]) <= 2 * radius) & (np.abs(y - y[p]) <= 2 * radius))
-            near = near[near != p]
-            cells, after = cells_at(x[near] - x[p], y[near] - y[p]) if len(near) else ([], 0)
-            small = [(r, near[ring]) for r, ring in cells if r <= radius]
-            for r, ring in small:
-                if r > before and all((x[p], y[p]) < (x[q], y[q]) for q in ring):
-                    ring = np.append(p, ring)
-                    rows.append((key[0], r, x[ring], y[ring], False))
-            if after is not None or len(small) < len(cells):
-                rows.append((key[0], None, x[[p]], y[[p]], True))
-                kept.update(q for _, ring in small for q in ring)
-        rows += [(key[0], None, x[[q]], y[[q]], False) for q in kept]
-        return pd.DataFrame(rows, columns=["g", "radius", "xs", "ys", "open"])
-
-    def reached(axis: str):
-        return F.explode(F.sequence(F.floor((F.col(axis) - 2 * radius) / side), F.floor((F.col(axis) + 2 * radius) / side)))
-
-    tiles = points.withColumn("tx", reached("x")).withColumn("ty", reached("y")).groupBy("g", "tx", "ty")
-    return tiles.applyInPandas(stars, f"g {_type(points)}, radius double, xs array<double>, ys array<double>, open boolean")
-
-
-def _type(points: DataFrame) -> str:
-    return points.schema["g"].dataType.simpleString()
-
-
 def _outline(rows: pd.DataFrame, least: float) -> tuple | None:
     """radius, area, perimeter, xs, ys of one group, or None if the radius is not above ``least``."""
     single = rows["radius"].isna().to_numpy()
@@ -148,16 +77,13 @@ def _outline(rows: pd.DataFrame, least: float) -> tuple | None:
         cells[frozenset(ring)] = (r, ring)
     hull = {}
     if len(x) > 2:
-        everyone = np.arange(len(x))
-        for p in np.flatnonzero(rows.loc[single, "open"].to_numpy()):
-            others = np.delete(everyone, p)
-            found, after = cells_at(x[others] - x[p], y[others] - y[p])
-            if after is not None:
-                hull[int(p)] = int(others[after])
-            for r, ring in found:
-                if r > least:
-                    ring = [int(p), *others[ring].tolist()]
-                    cells.setdefault(frozenset(ring), (r, ring))
+        for some, row, other in near(x, y, np.flatnonzero(rows.loc[single, "open"].to_numpy()), math.inf):
+            found = stars(x[other] - x[some[row]], y[other] - y[some[row]], row, len(some))
+            edge = found.after >= 0
+            hull.update(zip(some[edge].tolist(), other[found.after[edge]].tolist(), strict=True))
+            for k in np.flatnonzero(found.radius > least):
+                ring = [int(some[found.row[k]]), *other[found.ring(k)].tolist()]
+                cells.setdefault(frozenset(ring), (float(found.radius[k]), ring))
         if not cells and not least:
             return None, 0.0, 0.0, None, None  # all points on one line
     elif not least:
@@ -195,19 +121,20 @@ def tightest_outline(points: DataFrame, group: str, few: int = 4096) -> DataFram
     radius, levels = 0.0, []
     # the convex hull's points are never finished, so the tiles end with the widest group
     while radius < span and left.groupBy("g").count().agg(F.max("count")).first()[0] > few:
-        before, radius = radius, radius * _STEP or _START_M
-        found = cut_lineage(_widened(left, before, radius))
-        levels.append((before, found.where("radius IS NOT NULL")))
-        left = found.where("radius IS NULL").groupBy("g", F.col("xs")[0].alias("x"), F.col("ys")[0].alias("y")).agg(F.max("open").alias("open"))
-        left = cut_lineage(left)
+        before, radius = radius, radius * STEP or START_M
+        levels.append((before, radius, left))
+        left = cut_lineage(unfinished(left, radius))
 
+    kind = left.schema["g"].dataType.simpleString()
     known = left.select("g", F.lit(None).cast("double").alias("radius"), F.array("x").alias("xs"), F.array("y").alias("ys"), "open")
-    schema = f"g {_type(left)}, radius_m double, area_m2 double, perimeter_m double, xs array<double>, ys array<double>"
-    done = None
-    for before, cells in [(radius, None), *reversed(levels)]:
+    schema = f"g {kind}, radius_m double, area_m2 double, perimeter_m double, xs array<double>, ys array<double>"
+    done = cut_lineage(known.groupBy("g").applyInPandas(_carver(radius), schema))
+    for before, upto, points in reversed(levels):
         # a group whose radius is smaller than the widest tiles looked for needs narrower cells, too
-        known = known if cells is None else known.unionByName(cells)
-        rest = known if done is None else known.join(done.select("g"), "g", "left_anti")
-        now = cut_lineage(rest.groupBy("g").applyInPandas(_carver(radius if cells is None else before), schema))
-        done = now if done is None else done.unionByName(now)
+        known = cut_lineage(known.join(done.select("g"), "g", "left_anti"))
+        if known.isEmpty():
+            break
+        cells = cells_between(points.join(known.select("g").distinct(), "g", "left_semi"), before, upto)
+        known = cut_lineage(known.unionByName(cells.withColumn("open", F.lit(False))))
+        done = done.unionByName(cut_lineage(known.groupBy("g").applyInPandas(_carver(before), schema)))
     return done.withColumnRenamed("g", group)
